@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaweave.operators import screen
-from alphaweave.sources.tables import read_table
+from alphaweave.functions import measures
+from alphaweave.operators import contracts, model, screen
+from alphaweave.sources.tables import read_raw, read_table
 
 # Run timestamp used by the registered job queries, so that reruns agree.
 RUN_TS = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -88,3 +89,83 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def mandate_shortlists(spark: SparkSession, root: str) -> DataFrame:
     return screen.mandate_shortlists(_scored(spark, root), _t(spark, root, "portfolio_mandates"))
+
+
+# ---------------------------------------------------------------- model
+
+def _measures_master(spark, root):
+    return _master(spark, root)
+
+
+def measures_total(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measures_by(_measures_master(spark, root))
+
+
+def measures_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measures_by(_measures_master(spark, root), "sector")
+
+
+def measures_by_index_sector(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measures_by(_measures_master(spark, root), "market_index", "sector")
+
+
+def approx_median_pe_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    master = _master(spark, root).where(
+        F.col("sector").isNotNull() & F.col("pe_ratio_ttm").isNotNull())
+    return master.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        measures.approx_median("pe_ratio_ttm", 0.01).alias("median_pe"))
+
+
+def sector_peers(spark: SparkSession, root: str) -> DataFrame:
+    return model.sector_peers(_t(spark, root, "dim_security"))
+
+
+def sector_entity(spark: SparkSession, root: str) -> DataFrame:
+    return model.sector_entity(_t(spark, root, "dim_security"))
+
+
+def financial_history(spark: SparkSession, root: str) -> DataFrame:
+    return model.financial_history(_t(spark, root, "dim_security"),
+                                   _t(spark, root, "fact_annual_financials"))
+
+
+def financial_trend(spark: SparkSession, root: str) -> DataFrame:
+    return model.financial_trend(_t(spark, root, "fact_annual_financials"))
+
+
+def financials_by_sector_year(spark: SparkSession, root: str) -> DataFrame:
+    return model.financials_by_sector_year(_t(spark, root, "dim_security"),
+                                           _t(spark, root, "fact_annual_financials"))
+
+
+def restated_financials(spark: SparkSession, root: str) -> DataFrame:
+    return model.restated_financials(read_raw(spark, root, "fact_annual_financials"))
+
+
+def held_positions(spark: SparkSession, root: str) -> DataFrame:
+    return model.held_positions(_t(spark, root, "dim_security"),
+                                _t(spark, root, "portfolio_holdings"))
+
+
+# ---------------------------------------------------------------- contracts
+
+def contract_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    out = None
+    for table, key in (("dim_security", ["ticker"]),
+                       ("fact_security_snapshot", ["ticker"]),
+                       ("fact_annual_financials", ["ticker", "fiscal_year"]),
+                       ("portfolio_mandates", ["portfolio_id"])):
+        part = contracts.repeated_keys(read_raw(spark, root, table), table, key)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def contract_cov_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.pair_conflicts(read_raw(spark, root, "fact_return_covariance"))
+
+
+def gold_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.gold_contract_report(read_raw(spark, root, "dim_security"),
+                                          read_raw(spark, root, "fact_security_snapshot"),
+                                          read_raw(spark, root, "fact_return_covariance"))
