@@ -35,15 +35,23 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
-    """Fail when a key repeats or (for a single-column key) is null."""
-    examples = duplicate_keys(df, key).limit(MAX_EXAMPLES).collect()
-    if examples:
+    """Fail when a key repeats or (for a single-column key) is null; one job."""
+    per_key = duplicate_keys_all(df, key)
+    stats = per_key.agg(F.max("rows").alias("most"),
+                        F.sum(F.when(F.col(key[0]).isNull(), F.col("rows"))).alias("nulls")
+                        ).first()
+    if stats["most"] is not None and stats["most"] > 1:
+        examples = per_key.where(F.col("rows") > 1).limit(MAX_EXAMPLES).collect()
         shown = [tuple(r[k] for k in key) for r in examples]
         raise GoldSchemaError(f"{table} has repeated keys {list(key)}: {shown}")
-    if len(key) == 1 and not df.where(F.col(key[0]).isNull()).isEmpty():
+    if len(key) == 1 and stats["nulls"]:
         raise GoldSchemaError(f"{table} has null {key[0]} values")
 
 
+def duplicate_keys_all(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def require_overlap(left: DataFrame, right: DataFrame, key: str, what: str) -> None:
     """Fail when the two frames share no value of ``key``."""
     if left.select(key).join(right.select(key), key, "left_semi").isEmpty():

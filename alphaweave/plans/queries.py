@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
-from alphaweave.operators import contracts, model, screen
+from alphaweave.operators import construct, contracts, covariance, model, screen
 from alphaweave.sources.tables import read_raw, read_table
 
 # Run timestamp used by the registered job queries, so that reruns agree.
@@ -25,7 +25,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _master(spark, root, validate=True):
+def _master(spark, root, validate=False):
     return screen.security_master(_t(spark, root, "dim_security"),
                                   _t(spark, root, "fact_security_snapshot"), validate)
 
@@ -37,7 +37,7 @@ def _scored(spark, root):
 # ---------------------------------------------------------------- screening
 
 def security_master(spark: SparkSession, root: str) -> DataFrame:
-    return _master(spark, root)
+    return _master(spark, root, validate=True)
 
 
 def implied_price(spark: SparkSession, root: str) -> DataFrame:
@@ -169,3 +169,55 @@ def gold_contract_report(spark: SparkSession, root: str) -> DataFrame:
     return contracts.gold_contract_report(read_raw(spark, root, "dim_security"),
                                           read_raw(spark, root, "fact_security_snapshot"),
                                           read_raw(spark, root, "fact_return_covariance"))
+
+
+# ---------------------------------------------------------------- covariance
+
+def _shortlists(spark, root):
+    return screen.mandate_shortlists(_scored(spark, root), _t(spark, root, "portfolio_mandates"))
+
+
+def _candidates(spark, root):
+    return construct.affordable_candidates(_shortlists(spark, root),
+                                           _t(spark, root, "fact_security_snapshot"),
+                                           _t(spark, root, "portfolio_mandates"))
+
+
+def cov_symmetric(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.cov_symmetric(_t(spark, root, "fact_return_covariance"))
+
+
+def pair_restriction(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.pair_restriction(_t(spark, root, "fact_return_covariance"),
+                                       _shortlists(spark, root))
+
+
+def cov_matrix_complete(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.cov_matrix_complete(_t(spark, root, "fact_return_covariance"),
+                                          _shortlists(spark, root))
+
+
+def cov_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Covariance of the universe's value shortlist as a square wide matrix."""
+    names = [r["ticker"] for r in
+             screen.value_shortlist(_scored(spark, root)).orderBy("rank").collect()]
+    return covariance.wide_matrix(_t(spark, root, "fact_return_covariance"), names)
+
+
+def sector_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.sector_pair_correlation(_t(spark, root, "fact_return_covariance"),
+                                              _t(spark, root, "dim_security"))
+
+
+def covariance_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.covariance_coverage(_t(spark, root, "fact_return_covariance"),
+                                          _t(spark, root, "dim_security"))
+
+
+def missing_covariance_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return covariance.missing_pairs(_t(spark, root, "fact_return_covariance"),
+                                    _candidates(spark, root))
+
+
+def affordable_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return _candidates(spark, root).drop("value_score")
