@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
-from alphaweave.operators import construct, contracts, covariance, model, screen
+from alphaweave.operators import construct, contracts, covariance, graph, model, screen
 from alphaweave.sources.tables import read_raw, read_table
 
 # Run timestamp used by the registered job queries, so that reruns agree.
@@ -221,3 +221,65 @@ def missing_covariance_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def affordable_candidates(spark: SparkSession, root: str) -> DataFrame:
     return _candidates(spark, root).drop("value_score")
+
+
+# ---------------------------------------------------------------- graph
+
+def _graph(spark, root, threshold=0.5):
+    cov = _t(spark, root, "fact_return_covariance")
+    return graph.graph_nodes(cov), graph.correlation_edges(cov, threshold)
+
+
+def correlation_edges(spark: SparkSession, root: str) -> DataFrame:
+    return graph.correlation_edges(_t(spark, root, "fact_return_covariance"))
+
+
+def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    return graph.degrees(nodes, edges)
+
+
+def degree_centrality(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    return graph.degree_centrality(nodes, edges)
+
+
+def correlated_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    return graph.neighbours(_graph(spark, root)[1])
+
+
+def two_hop_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    return graph.two_hop_neighbours(_graph(spark, root)[1])
+
+
+def neighbours_per_sector(spark: SparkSession, root: str) -> DataFrame:
+    return graph.neighbours_per_sector(_graph(spark, root)[1], _t(spark, root, "dim_security"))
+
+
+def connected_components(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    return graph.connected_components(nodes, edges)
+
+
+def graph_summary(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    return graph.graph_summary(nodes, edges, graph.connected_components(nodes, edges))
+
+
+def eigenvector_centrality(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    return graph.eigenvector_centrality(nodes, edges)
+
+
+def communities(spark: SparkSession, root: str) -> DataFrame:
+    """Greedy modularity communities per component, numbered by size, with modularity."""
+    nodes, edges = _graph(spark, root)
+    return graph.community_table(nodes, edges, graph.communities(nodes, edges))
+
+
+def communities_local_moving(spark: SparkSession, root: str) -> DataFrame:
+    """Communities by parallel local moves over the whole graph, with modularity."""
+    nodes, edges = _graph(spark, root)
+    moved = graph.local_moving_communities(nodes, edges).withColumn(
+        "method", F.lit("local_moving"))
+    return graph.community_table(nodes, edges, moved)
