@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
 from alphaweave.operators import construct, contracts, covariance, graph, model, screen
+from alphaweave.session import checkpoint_root
 from alphaweave.sources.tables import read_raw, read_table
 
 # Run timestamp used by the registered job queries, so that reruns agree.
@@ -34,6 +35,17 @@ def _scored(spark, root):
     return screen.value_scores(_master(spark, root))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Compute a shared intermediate once and cut its lineage.
+
+    Later steps reference the scored universe, shortlists and candidates
+    many times; a reliable checkpoint (to the session's shared checkpoint
+    folder) runs each once and keeps the downstream plans small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- screening
 
 def security_master(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +100,7 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mandate_shortlists(spark: SparkSession, root: str) -> DataFrame:
-    return screen.mandate_shortlists(_scored(spark, root), _t(spark, root, "portfolio_mandates"))
+    return _shortlists(spark, root)
 
 
 # ---------------------------------------------------------------- model
@@ -174,13 +186,14 @@ def gold_contract_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- covariance
 
 def _shortlists(spark, root):
-    return screen.mandate_shortlists(_scored(spark, root), _t(spark, root, "portfolio_mandates"))
+    return _kept(screen.mandate_shortlists(_kept(_scored(spark, root)),
+                                           _t(spark, root, "portfolio_mandates")))
 
 
 def _candidates(spark, root):
-    return construct.affordable_candidates(_shortlists(spark, root),
-                                           _t(spark, root, "fact_security_snapshot"),
-                                           _t(spark, root, "portfolio_mandates"))
+    return _kept(construct.affordable_candidates(_shortlists(spark, root),
+                                                 _t(spark, root, "fact_security_snapshot"),
+                                                 _t(spark, root, "portfolio_mandates")))
 
 
 def cov_symmetric(spark: SparkSession, root: str) -> DataFrame:
@@ -283,3 +296,61 @@ def communities_local_moving(spark: SparkSession, root: str) -> DataFrame:
     moved = graph.local_moving_communities(nodes, edges).withColumn(
         "method", F.lit("local_moving"))
     return graph.community_table(nodes, edges, moved)
+
+
+# ---------------------------------------------------------------- construction
+
+def _params(spark, root):
+    return construct.mandate_params(_t(spark, root, "portfolio_mandates"))
+
+
+def _stand_in(spark, root):
+    """Stand-in weights proportional to value score over each mandate's candidates."""
+    return construct.score_weights(_candidates(spark, root))
+
+
+def clean_weights(spark: SparkSession, root: str) -> DataFrame:
+    w = construct.clean_weights(_stand_in(spark, root))
+    return w.select("portfolio_id", "ticker", "raw_weight", "weight")
+
+
+def portfolio_stats(spark: SparkSession, root: str) -> DataFrame:
+    return construct.portfolio_stats(_stand_in(spark, root),
+                                     _t(spark, root, "fact_return_covariance"),
+                                     _params(spark, root))
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return construct.constraint_audit(_stand_in(spark, root), _params(spark, root))
+
+
+def optimality_gap(spark: SparkSession, root: str) -> DataFrame:
+    return construct.optimality_gap(_stand_in(spark, root),
+                                    _t(spark, root, "fact_return_covariance"),
+                                    _params(spark, root))
+
+
+def _floor(spark, root):
+    w = _stand_in(spark, root).withColumnRenamed("weight", "target_weight")
+    return construct.floor_allocation(w, _params(spark, root))
+
+
+def floor_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return _floor(spark, root).select("portfolio_id", "ticker", "target_weight", "price",
+                                      "shares", "dollar_amount", "leftover_cash")
+
+
+def share_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return construct.share_allocation(_floor(spark, root))
+
+
+def mandate_feasibility(spark: SparkSession, root: str) -> DataFrame:
+    return construct.mandate_feasibility(_candidates(spark, root),
+                                         _t(spark, root, "fact_return_covariance"),
+                                         _t(spark, root, "portfolio_mandates"))
+
+
+def optimal_weights(spark: SparkSession, root: str) -> DataFrame:
+    return construct.optimal_weights(_candidates(spark, root),
+                                     _t(spark, root, "fact_return_covariance"),
+                                     _t(spark, root, "portfolio_mandates"))
