@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
-from alphaweave.operators import construct, contracts, covariance, graph, model, screen
+from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
 from alphaweave.session import checkpoint_root
 from alphaweave.sources.tables import read_raw, read_table
 
@@ -354,3 +354,70 @@ def optimal_weights(spark: SparkSession, root: str) -> DataFrame:
     return construct.optimal_weights(_candidates(spark, root),
                                      _t(spark, root, "fact_return_covariance"),
                                      _t(spark, root, "portfolio_mandates"))
+
+
+# ---------------------------------------------------------------- tracking
+
+# Tracking window of the trade feed and the instant used by position_as_of.
+TRACK_FIRST_DAY = dt.date(2026, 6, 1)
+TRACK_LAST_DAY = dt.date(2026, 11, 30)
+AS_OF_INSTANT = dt.datetime(2026, 9, 30, 20, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _holdings(spark, root):
+    return _t(spark, root, "portfolio_holdings")
+
+
+def _ticks(spark, root):
+    """Valid distinct ticks of the whole feed (batch form of the ingest stream)."""
+    return track.valid_ticks(track.resolve_ticks(_t(spark, root, "price_ticks"),
+                                                 _t(spark, root, "dim_security")))
+
+
+def realized_weights(spark: SparkSession, root: str) -> DataFrame:
+    return track.realized_weights(_holdings(spark, root))
+
+
+def portfolio_total(spark: SparkSession, root: str) -> DataFrame:
+    return track.portfolio_total(_holdings(spark, root))
+
+
+def sector_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return track.sector_exposure(_holdings(spark, root), _t(spark, root, "dim_security"))
+
+
+def missing_prices(spark: SparkSession, root: str) -> DataFrame:
+    return track.missing_prices(_holdings(spark, root), _t(spark, root, "fact_security_snapshot"))
+
+
+def holdings_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    return track.holdings_contract_report(read_raw(spark, root, "portfolio_holdings"),
+                                          _t(spark, root, "portfolio_mandates"),
+                                          _t(spark, root, "dim_security"),
+                                          _t(spark, root, "fact_security_snapshot"))
+
+
+def latest_position_state(spark: SparkSession, root: str) -> DataFrame:
+    return track.latest_position_state(_holdings(spark, root), _ticks(spark, root))
+
+
+def position_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return track.position_as_of(_holdings(spark, root), _ticks(spark, root), AS_OF_INSTANT)
+
+
+def plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    return track.plan_vs_actual(_holdings(spark, root), _ticks(spark, root))
+
+
+def unrealized_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return track.unrealized_by_sector(_holdings(spark, root), _ticks(spark, root),
+                                      _t(spark, root, "dim_security"))
+
+
+def portfolio_value_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return track.portfolio_value_by_day(_holdings(spark, root), _ticks(spark, root),
+                                        TRACK_FIRST_DAY, TRACK_LAST_DAY)
+
+
+def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return track.arrival_delay_by_day(_t(spark, root, "price_ticks"))
