@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
 from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
-from alphaweave.session import checkpoint_root
-from alphaweave.sources.tables import read_raw, read_table
+from alphaweave.session import checkpoint_root, scratch_path
+from alphaweave.sources.tables import read_raw, read_table, table_path
+from alphaweave.streaming import ticks as ticks_stream
 
 # Run timestamp used by the registered job queries, so that reruns agree.
 RUN_TS = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -421,3 +422,44 @@ def portfolio_value_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
     return track.arrival_delay_by_day(_t(spark, root, "price_ticks"))
+
+
+# ---------------------------------------------------------------- streaming
+
+CLEAN_SCHEMA = ("tick_id bigint, ticker string, ts timestamp, price double, size bigint, "
+                "venue string, trade_day date")
+
+
+def _stream_outputs(spark, root) -> ticks_stream.TickTables:
+    out = scratch_path(spark, "ticks")
+    query = ticks_stream.run_tick_stream(
+        spark, table_path(root, "price_ticks"), out, _t(spark, root, "dim_security"),
+        _t(spark, root, "portfolio_holdings"))
+    query.awaitTermination()
+    return ticks_stream.TickTables(out)
+
+
+def tick_ingest(spark: SparkSession, root: str) -> DataFrame:
+    tables = _stream_outputs(spark, root)
+    return ticks_stream.read_output(spark, tables.clean, CLEAN_SCHEMA).select(
+        "tick_id", "ticker", "ts", "price", "size", "venue", "trade_day")
+
+
+def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    tables = _stream_outputs(spark, root)
+    return spark.read.parquet(tables.quarantine).select(
+        "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
+
+
+def daily_close(spark: SparkSession, root: str) -> DataFrame:
+    tables = _stream_outputs(spark, root)
+    return spark.read.parquet(tables.bars).select(
+        "ticker", "trade_day", "open_price", "high_price", "low_price", "close_price",
+        "close_ts", "ticks", "volume")
+
+
+def stream_reprice(spark: SparkSession, root: str) -> DataFrame:
+    tables = _stream_outputs(spark, root)
+    return spark.read.parquet(tables.repriced).select(
+        "portfolio_id", "ticker", "trade_day", "shares", "purchase_price", "close_price",
+        "dollar_amount", "unrealized_return")
