@@ -463,3 +463,30 @@ def bounded_graph_metrics(nodes: DataFrame, edges: DataFrame, group: Sequence[st
     numbered = number_communities(raw.select(*g, "ticker", "community"), g)
     return (raw.join(numbered, [*g, "ticker"])
             .select(*g, "ticker", "community_id", "degree_centrality", "eigenvector_centrality"))
+
+
+def community_exposure(holdings: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per portfolio and correlation community: names, planned weight, redundancy.
+
+    Names in one community move together, so two or more held names of the
+    same community are flagged redundant.  ``concentration`` is the
+    Herfindahl index of the portfolio's weight over communities (names
+    outside the graph count as their own community).
+    """
+    from alphaweave.operators.model import recommended_holdings
+    held = recommended_holdings(holdings).select("portfolio_id", "ticker", "target_weight")
+    j = held.join(communities.select("ticker", "community_id"), "ticker", "left")
+    group = F.coalesce(F.col("community_id").cast("string"), F.concat(F.lit("~"), F.col("ticker")))
+    per = j.groupBy("portfolio_id", group.alias("_grp"), "community_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("names"),
+        F.sort_array(F.collect_set("ticker")).alias("tickers"),
+        F.sum("target_weight").alias("weight"))
+    totals = per.groupBy("portfolio_id").agg(
+        F.sum("weight").alias("_total"),
+        F.sum(F.col("weight") * F.col("weight")).alias("_sq"))
+    out = per.join(totals, "portfolio_id")
+    return out.select(
+        "portfolio_id", "community_id", "names", "tickers", "weight",
+        (F.col("weight") / F.col("_total")).alias("share"),
+        (F.col("names") > 1).alias("redundant"),
+        (F.col("_sq") / (F.col("_total") * F.col("_total"))).alias("concentration"))

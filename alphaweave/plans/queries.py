@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
 from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
+from alphaweave.plans import jobs
 from alphaweave.session import checkpoint_root, scratch_path
 from alphaweave.sources.tables import read_raw, read_table, table_path
 from alphaweave.streaming import ticks as ticks_stream
@@ -463,3 +464,54 @@ def stream_reprice(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(tables.repriced).select(
         "portfolio_id", "ticker", "trade_day", "shares", "purchase_price", "close_price",
         "dollar_amount", "unrealized_return")
+
+
+# ---------------------------------------------------------------- jobs
+
+def value_screen_job(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "screen")
+    result = jobs.value_screen_job(spark, root, out, RUN_TS)
+    return spark.read.parquet(result.tables["shortlist"]).select(
+        *jobs.SHORTLIST_COLUMNS, "as_of_date")
+
+
+def diversification_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "graph")
+    screened = jobs.value_screen_job(spark, root, out, RUN_TS)
+    result = jobs.diversification_graph_job(spark, root, out, screened.tables["shortlist"])
+    return spark.read.parquet(result.tables["metrics"]).select(
+        "ticker", "community_id", "degree_centrality", "eigenvector_centrality")
+
+
+def mandate_diversification(spark: SparkSession, root: str) -> DataFrame:
+    metrics, edges = jobs.mandate_graphs(_shortlists(spark, root),
+                                         _t(spark, root, "fact_return_covariance"),
+                                         _t(spark, root, "portfolio_mandates"))
+    return metrics.select("portfolio_id", "ticker", "community_id", "degree_centrality",
+                          "eigenvector_centrality")
+
+
+def portfolio_optimizer_job(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "optimizer")
+    result = jobs.optimizer_job(spark, root, out, RUN_TS, _candidates(spark, root))
+    return spark.read.parquet(result.tables["recommendation"]).select(
+        "portfolio_id", "ticker", "target_weight", "price", "shares", "dollar_amount",
+        "weight", "leftover_cash", "source", "as_of_date")
+
+
+def actuals_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "actuals")
+    result = jobs.actuals_refresh_job(spark, root, out, RUN_TS)
+    return spark.read.parquet(result.tables["actuals"]).select(
+        "portfolio_id", "ticker", "shares", "purchase_price", "leftover_cash", "latest_price",
+        "dollar_amount", "unrealized_return", "weight", "source", "as_of_date")
+
+
+def orchestrated_run(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.orchestrated_run(spark, root, scratch_path(spark, "run"), RUN_TS)
+
+
+def community_exposure(spark: SparkSession, root: str) -> DataFrame:
+    nodes, edges = _graph(spark, root)
+    comms = graph.community_table(nodes, edges, graph.communities(nodes, edges))
+    return graph.community_exposure(_holdings(spark, root), comms)
