@@ -25,12 +25,25 @@ def affordable_candidates(shortlists: DataFrame, snapshot: DataFrame,
     prices = snapshot.select("ticker", "annualised_return", implied_price().alias("price"))
     params = mandate_params(mandates).select(
         "portfolio_id", (F.col("max_position_weight") * F.col("budget")).alias("cap"))
-    return (shortlists.join(params, "portfolio_id").join(prices, "ticker")
-            .where(F.col("price").isNotNull() & (F.col("price") <= F.col("cap")))
+    return (within_cap(shortlists.join(params, "portfolio_id").join(prices, "ticker"))
             .select("portfolio_id", "ticker", "sector", "annualised_return", "price", "cap",
                     "value_score"))
 
 
+def within_cap(df: DataFrame, price: str = "price", cap: str = "cap") -> DataFrame:
+    """Names whose single share fits the position cap (inclusive); unpriced names drop."""
+    return df.where(F.col(price).isNotNull() & (F.col(price) <= F.col(cap)))
+
+
+def require_prices(targets: DataFrame) -> None:
+    """Fail when a target weight has no price to buy it at."""
+    from alphaweave.operators.contracts import MAX_EXAMPLES, OptimizationError
+    missing = (targets.where(F.col("price").isNull()).select("portfolio_id", "ticker")
+               .limit(MAX_EXAMPLES).collect())
+    if missing:
+        raise OptimizationError(f"no price for weighted names: {[tuple(r) for r in missing]}")
+
+
 def score_weights(candidates: DataFrame) -> DataFrame:
     """Stand-in weights proportional to value score within each mandate."""
     total = F.sum("value_score").over(Window.partitionBy("portfolio_id"))
@@ -218,6 +231,7 @@ def _top_up(pdf):
 def share_allocation(floor: DataFrame) -> DataFrame:
     """Whole-share orders: floor shares, then one share at a time to the most
     under-weight affordable name, per portfolio in its own task."""
+    require_prices(floor)
     cols = floor.select("portfolio_id", "ticker", "target_weight", "price", "shares", "budget")
     return cols.groupBy("portfolio_id").applyInPandas(_top_up, ALLOCATION_SCHEMA)
 

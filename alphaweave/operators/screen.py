@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaweave.operators.contracts import (
-    require_no_shared_columns, require_overlap, require_unique,
+    require_columns, require_no_shared_columns, require_overlap, require_unique,
 )
 from alphaweave.operators.ranking import top_k_per_group
 from alphaweave.sources.schemas import (
@@ -33,6 +33,8 @@ MASTER_ORDER = DIM_SECURITY_REQUIRED + SNAPSHOT_REQUIRED[1:] + SNAPSHOT_EXTRA
 def security_master(dim: DataFrame, snapshot: DataFrame, validate: bool = True) -> DataFrame:
     """One-to-one join of the security dimension with its latest statistics."""
     if validate:
+        require_columns(dim, DIM_SECURITY_REQUIRED, "dim_security")
+        require_columns(snapshot, SNAPSHOT_REQUIRED, "fact_security_snapshot")
         require_unique(dim, ["ticker"], "dim_security")
         require_unique(snapshot, ["ticker"], "fact_security_snapshot")
         require_no_shared_columns(dim, snapshot, "ticker")
