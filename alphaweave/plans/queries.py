@@ -9,6 +9,7 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -427,14 +428,18 @@ def arrival_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-CLEAN_SCHEMA = ("tick_id bigint, ticker string, ts timestamp, price double, size bigint, "
-                "venue string, trade_day date")
-
-
 def _stream_outputs(spark, root) -> ticks_stream.TickTables:
-    out = scratch_path(spark, "ticks")
+    """Bring the tick stream for ``root`` up to date and return its tables.
+
+    The output folder is fixed per application and source, so the stream
+    views below share one stream: a later call resumes from the committed
+    offsets and only handles files that arrived since.
+    """
+    source = table_path(root, "price_ticks")
+    key = hashlib.sha1(f"{spark.sparkContext.applicationId}|{source}".encode()).hexdigest()[:16]
+    out = f"{checkpoint_root(spark).rstrip('/')}/alphaweave-ticks-{key}"
     query = ticks_stream.run_tick_stream(
-        spark, table_path(root, "price_ticks"), out, _t(spark, root, "dim_security"),
+        spark, source, out, _t(spark, root, "dim_security"),
         _t(spark, root, "portfolio_holdings"))
     query.awaitTermination()
     return ticks_stream.TickTables(out)
@@ -442,13 +447,13 @@ def _stream_outputs(spark, root) -> ticks_stream.TickTables:
 
 def tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     tables = _stream_outputs(spark, root)
-    return ticks_stream.read_output(spark, tables.clean, CLEAN_SCHEMA).select(
+    return tables.clean_ticks(spark).select(
         "tick_id", "ticker", "ts", "price", "size", "venue", "trade_day")
 
 
 def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
     tables = _stream_outputs(spark, root)
-    return spark.read.parquet(tables.quarantine).select(
+    return tables.quarantine(spark).select(
         "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
 
 

@@ -70,9 +70,9 @@ def _batch_answer(spark, rows):
 
 def _stream_answer(spark, out):
     tables = ticks_stream.TickTables(out)
-    clean = spark.read.parquet(tables.clean).select(
+    clean = tables.clean_ticks(spark).select(
         "tick_id", "ticker", "ts", "price", "size", "venue", "trade_day")
-    quarantine = spark.read.parquet(tables.quarantine).select(
+    quarantine = tables.quarantine(spark).select(
         "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
     bars = spark.read.parquet(tables.bars).select(
         "ticker", "trade_day", "open_price", "high_price", "low_price", "close_price",
@@ -105,7 +105,7 @@ def test_stream_equals_batch_across_micro_batches_and_restart(spark):
     # a third run with nothing new changes nothing
     ticks_stream.run_tick_stream(spark, source, out, dim, files_per_batch=1).awaitTermination()
     assert _stream_answer(spark, out) == _batch_answer(spark, rows)
-    clean = spark.read.parquet(ticks_stream.TickTables(out).clean)
+    clean = ticks_stream.TickTables(out).clean_ticks(spark)
     assert clean.count() == clean.select("tick_id").distinct().count()
 
 
@@ -117,7 +117,7 @@ def test_replayed_batch_is_idempotent(spark):
     tables = ticks_stream.TickTables(out)
     for _ in range(2):  # the same epoch handled twice, as after a failure
         ticks_stream.process_batch(spark, batch, 0, tables, dim, None)
-    got = spark.read.parquet(tables.quarantine)
+    got = tables.quarantine(spark)
     want = _batch_answer(spark, rows)[1]
     assert sorted(tuple(r) for r in got.select(
         "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
