@@ -30,6 +30,7 @@ class Words(NamedTuple):
     end: np.ndarray        #: where it ends
     hash: np.ndarray       #: its 64-bit hash
     counts: np.ndarray     #: words by text
+    total: np.ndarray      #: hash of ``data`` up to each place; see ``span_hashes``
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,6 +69,20 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _held
 
 
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Polynomial hash of ``values`` up to each place; differences give the hash of any span."""
+    up = _power_tables(max(len(values), 1 << 21))[0]
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * up[:len(values)], out=total[1:])
+    return total
+
+
+def span_hashes(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the spans from ``begin`` to ``end``; equal content gives equal hashes."""
+    down = _power_tables(max(len(total), 1 << 21))[1]
+    return mix((total[end] - total[begin]) * down[begin])
+
+
 def words_of(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
     """Words of the texts in runs of a few megabytes; a null text has none."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
@@ -85,12 +100,10 @@ def words_of(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         at = np.flatnonzero(edge)
         at = np.sort(np.concatenate([at, joint, joint]))
         begin, end = at[::2], at[1::2]
-        up, down = _power_tables(max(len(data), 1 << 21))
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * up[:len(data)], out=total[1:])
-        hashes = mix((total[end] - total[begin]) * down[begin])
+        total = running_hash(data)
+        hashes = span_hashes(total, begin, end)
         counts = np.diff(np.searchsorted(begin, ends))
-        yield Words(data, ends, begin, end, hashes, counts)
+        yield Words(data, ends, begin, end, hashes, counts, total)
 
 
 def sum_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
