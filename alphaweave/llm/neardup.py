@@ -8,7 +8,7 @@ registers of a band are candidates, and a candidate link counts if the exact Jac
 similarity of the two shingle sets reaches the threshold.
 
 Equal texts are grouped first and stand as one text, so a group of copies of any size costs
-one row. Inside a band's bucket all members are compared with one pivot, not with each
+one row. Inside a band's bucket all members are compared with a few pivots, not with each
 other; members which that leaves in different classes meet again over their rarest shingles.
 """
 
@@ -29,8 +29,12 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 #: Texts of similarity 0.8 share a bucket of 18 bands of 4 registers in 99.99 % of cases.
 BANDS, ROWS = 18, 4
+#: Members of a bucket with which all others are compared.
+PIVOTS = 4
 #: Slots of the shingle counts that order a text's shingles by rarity.
 SLOTS = 1 << 16
+#: Preceding shingles by which a pair's later matches are told from its first.
+EARLIER = 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -239,22 +243,32 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
                 held.append(len(found))
             sizes = np.array([len(x) for x in taken[1:]], np.int64)
             rows = np.repeat(np.arange(len(sizes)), sizes)
-            after = np.array(held)[rows] - np.arange(len(rows)) + (np.cumsum(sizes) - sizes)[rows]
+            place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+            flat = np.concatenate(taken)
+            back = np.arange(1, EARLIER + 1)
+            before = flat[np.maximum(np.arange(len(rows))[:, None] - back, 0)]
+            none = (place[:, None] < back).ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(taken).astype(np.int64)),
+                [pa.array(flat.astype(np.int64)),
                  batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
-                 pa.array(np.array(held)[rows]), pa.array(after)],
-                ["bucket", "node", "label", "size", "after"])
+                 pa.array(np.array(held, np.int64)[rows]),
+                 pa.array(np.array(held, np.int64)[rows] - place),
+                 pa.FixedSizeListArray.from_arrays(pa.array(
+                     before.view(np.int32).ravel(), mask=none), EARLIER).cast(
+                         pa.list_(pa.int32()))],
+                ["bucket", "node", "label", "size", "after", "earlier"])
 
     rare = stored(texts.select("node", "label", "elements").mapInArrow(
-        rarest, "bucket long, node long, label long, size long, after long"), "rare")
+        rarest, "bucket long, node long, label long, size long, after long, "
+                "earlier array<int>"), "rare")
     left = stored(_split(rare), "split")
-    # ``after`` counts the shingles from the shared one on: no more than those can agree if it
-    # is the first that does.
+    # A pair counts where it shares its first shingle: then no earlier ones agree, and no more
+    # than those from there on (``after``) can.
     enough = threshold / (1 + threshold)
     return stored(left.alias("l").join(left.alias("r"), "bucket").where(
         "l.node < r.node and l.label <> r.label and least(l.after, r.after) >= "
-        f"{enough} * (l.size + r.size) - 1e-6").select(
+        f"{enough} * (l.size + r.size) - 1e-6 and "
+        "not coalesce(arrays_overlap(l.earlier, r.earlier), false)").select(
         F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "pairs")
 
 
@@ -278,10 +292,13 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     buckets = texts.where("bands is not null").select(
         F.col("owner").alias("b"), F.explode("bands").alias("bucket"))
-    pivots = buckets.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("z")).where(
-        "a <> z").select("bucket", "a")
+    picks = [F.min("b"), F.max("b"), *[
+        F.min(F.struct(F.xxhash64("b", F.lit(i)), "b"))["b"] for i in range(PIVOTS - 2)]]
+    pivots = buckets.groupBy("bucket").agg(F.array(*picks).alias("pivots")).where(
+        "pivots[0] <> pivots[1]")
     shared = stored(buckets.join(pivots, "bucket"), "buckets")
-    pairs = stored(shared.where("a <> b").select("a", "b").distinct(), "pairs")
+    pairs = stored(shared.select("b", F.explode("pivots").alias("p")).where("b <> p").select(
+        F.least("b", "p").alias("a"), F.greatest("b", "p").alias("b")).distinct(), "pairs")
 
     members = shared.select("b").distinct().withColumnRenamed("b", "node")
     sets = stored(docs.join(members, "node").select("node", "text").mapInArrow(
