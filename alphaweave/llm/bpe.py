@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from alphaweave.llm.pieces import PATTERN, distinct_pieces, slices
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,7 +62,9 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, ids, texts in _blocks(batches):
         words, places, counts = distinct_pieces(texts)
-        packed = pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)
+        # Frequent words come early, so the places' high bytes are mostly alike.
+        planes = np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+        packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([len(words)]), pa.array([ids.to_pylist()],
                                                                  pa.list_(pa.int64())),
@@ -92,6 +94,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
     """
     spark = documents.sparkSession
     table = spark.sparkContext.broadcast(ranks)
+    # Ids of small vocabularies are shuffled in half the bytes.
+    width = "<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4"
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"),
                             F.col(text_col).alias("text"))
 
@@ -100,7 +104,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
                                   special_tokens={})
         for batch in batches:
             coded = batch.column(2).dictionary_encode()
-            ids = pa.array([np.array(coder.encode_ordinary(w), "<u4").tobytes()
+            ids = pa.array([np.array(coder.encode_ordinary(w), width).tobytes()
                             for w in coded.dictionary.to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), ids.take(coded.indices)],
@@ -111,10 +115,16 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
         if row is None or row["n_words"] != words.num_rows:
             raise ValueError("the documents changed between two scans; checkpoint them first")
         by_place = words.sort_by("place")["ids"].combine_chunks()
-        places = np.frombuffer(pa.decompress(
-            row["places"], 4 * sum(row["n_pieces"]), "zstd"), np.int32)
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                         "ids": gather(by_place, places, np.array(row["n_pieces"]))})
+        n = sum(row["n_pieces"])
+        planes = np.frombuffer(pa.decompress(row["places"], 4 * n, "zstd"), np.uint8)
+        places = np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
+        ids = gather(by_place, places, np.array(row["n_pieces"]))
+        if width != "<u4":
+            wide = np.frombuffer(ids.buffers()[2], width).astype("<u4")
+            ends = np.frombuffer(ids.buffers()[1], np.int32) * 2
+            ids = pa.BinaryArray.from_buffers(
+                pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(wide)])
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": ids})
 
     # Sorted, the rows of a word lie together, and a batch encodes it once.
     words = (docs.mapInArrow(_words, "block long, place int, word string")
