@@ -14,18 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaweave.llm.words import Words, mix, words_of
 
 #: Labelled rows to train on at most; a larger sample changes held-out accuracy little.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2000
 BUCKET_BITS = 17
 DIMENSIONS = 16
-EPOCHS = 3
+EPOCHS = 5
 RATE = 0.5
-GRAMS = (3, 5)
+GRAMS = (4,)
 
 
 class TextModel(NamedTuple):
@@ -104,12 +105,14 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
     rows = labelled.where("label is not null").select("label", "text")
     kind = rows.schema["label"].dataType.simpleString()
     bags = rows.mapInArrow(_bags, f"label {kind}, buckets binary, shares binary").limit(
-        sample_rows).toArrow().sort_by([("label", "ascending"), ("buckets", "ascending")])
+        sample_rows).toArrow()
+    # In a fixed order, whichever task came first.
+    order = pc.sort_indices(bags, [("label", "ascending"), ("buckets", "ascending")]).to_pylist()
     labels = bags["label"].to_pylist()
     classes = sorted(set(labels))
     place = {c: i for i, c in enumerate(classes)}
-    held = [(place[y], np.frombuffer(b.as_buffer(), np.int32),
-             np.frombuffer(s.as_buffer(), np.float32)) for y, b, s in zip(labels, bags["buckets"], bags["shares"])]
+    held = [(place[labels[i]], np.frombuffer(bags["buckets"][i].as_buffer(), np.int32),
+             np.frombuffer(bags["shares"][i].as_buffer(), np.float32)) for i in order]
     return TextModel(classes, *train(held, len(classes)))
 
 
