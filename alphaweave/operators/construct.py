@@ -37,17 +37,18 @@ def within_cap(df: DataFrame, price: str = "price", cap: str = "cap") -> DataFra
 
 def require_prices(targets: DataFrame) -> None:
     """Fail when a target weight has no price to buy it at."""
-    from alphaweave.operators.contracts import MAX_EXAMPLES, OptimizationError
-    missing = (targets.where(F.col("price").isNull()).select("portfolio_id", "ticker")
-               .limit(MAX_EXAMPLES).collect())
-    if missing:
-        raise OptimizationError(f"no price for weighted names: {[tuple(r) for r in missing]}")
+    from alphaweave.operators.contracts import MAX_EXAMPLES, PortfolioDefect
+    unpriced = targets.where(F.col("price").isNull()).select("portfolio_id", "ticker")
+    some = unpriced.limit(MAX_EXAMPLES).collect()
+    if some:
+        raise PortfolioDefect(f"{unpriced.count()} weighted names have no price, "
+                              f"such as {[tuple(r) for r in some]}")
 
 
 def score_weights(candidates: DataFrame) -> DataFrame:
     """Stand-in weights proportional to value score within each mandate."""
     total = F.sum("value_score").over(Window.partitionBy("portfolio_id"))
-    return candidates.withColumn("weight", F.col("value_score") / total)
+    return candidates.withColumn("weight", F.try_divide("value_score", total))
 
 
 def clean_weight(col: str = "weight"):

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 MAX_EXAMPLES = 20
 
 
-class GoldSchemaError(ValueError):
+class InputDefect(ValueError):
     """A curated input breaks its contract (columns, keys or join)."""
 
 
-class OptimizationError(ValueError):
+class PortfolioDefect(ValueError):
     """A portfolio cannot be constructed from the given inputs."""
 
 
 def require_columns(df: DataFrame, required: Iterable[str], table: str) -> None:
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise GoldSchemaError(f"{table} is missing required columns: {missing}")
+    """Fail when ``df`` lacks any of the ``required`` columns; looks at names only."""
+    absent = sorted(set(required).difference(df.columns))
+    if absent:
+        raise InputDefect(f"{table}: no column {', '.join(absent)}")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,14 +39,16 @@ def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
     """Fail when a key repeats or (for a single-column key) is null; one job."""
     per_key = duplicate_keys_all(df, key)
     stats = per_key.agg(F.max("rows").alias("most"),
+                        F.count(F.when(F.col("rows") > 1, 1)).alias("repeated"),
                         F.sum(F.when(F.col(key[0]).isNull(), F.col("rows"))).alias("nulls")
                         ).first()
     if stats["most"] is not None and stats["most"] > 1:
         examples = per_key.where(F.col("rows") > 1).limit(MAX_EXAMPLES).collect()
         shown = [tuple(r[k] for k in key) for r in examples]
-        raise GoldSchemaError(f"{table} has repeated keys {list(key)}: {shown}")
+        raise InputDefect(f"{table} has {stats['repeated']} repeated keys {list(key)}, "
+                          f"such as {shown}")
     if len(key) == 1 and stats["nulls"]:
-        raise GoldSchemaError(f"{table} has null {key[0]} values")
+        raise InputDefect(f"{table} has null {key[0]} values")
 
 
 def duplicate_keys_all(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,13 +58,13 @@ def duplicate_keys_all(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def require_overlap(left: DataFrame, right: DataFrame, key: str, what: str) -> None:
     """Fail when the two frames share no value of ``key``."""
     if left.select(key).join(right.select(key), key, "left_semi").isEmpty():
-        raise GoldSchemaError(f"{what}: inputs share no {key}")
+        raise InputDefect(f"{what}: inputs share no {key}")
 
 
 def require_no_shared_columns(left: DataFrame, right: DataFrame, key: str) -> None:
     shared = (set(left.columns) & set(right.columns)) - {key}
     if shared:
-        raise GoldSchemaError(f"inputs share non-key columns {sorted(shared)}")
+        raise InputDefect(f"inputs share non-key columns {sorted(shared)}")
 
 
 # ------------------------------------------------------------ defect reports
@@ -171,4 +174,4 @@ def require_clean_report(report: DataFrame) -> None:
                and r["violations"] > 0)
            or (r["check"] == "shared_tickers" and r["violations"] == 0)]
     if bad:
-        raise GoldSchemaError(f"curated inputs break their contract: {bad}")
+        raise InputDefect(f"curated inputs break their contract: {bad}")

@@ -5,13 +5,14 @@ correlation exceeds a threshold in absolute value (strong negative links
 count), weighted by |correlation|.  Whole-table measures that need
 iteration (components, eigenvector centrality, local-moving communities)
 loop over DataFrames: each step is a join and an aggregation, one small
-action per step checks convergence, and lineage is cut with reliable
-checkpoints.  Graphs of bounded size (one mandate's shortlist, one
-component under a size limit) are solved inside one task per group.
+action per step checks convergence, and lineage is cut by writing each
+step's state.  Graphs of bounded size (one mandate's shortlist, one
+component) are solved inside one task per group.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -24,11 +25,9 @@ from pyspark.sql import types as T
 from alphaweave.operators import graph_local
 from alphaweave.operators.covariance import pair_correlations
 from alphaweave.operators.ranking import dense_sequence
-from alphaweave.session import checkpoint_root
+from alphaweave.session import checkpoint_root, stored
 from alphaweave.sources.schemas import DEFAULT_CORRELATION_THRESHOLD
 
-COMPONENT_TASK_LIMIT = 5000
-
 
 def strong_edges(pairs: DataFrame, threshold) -> DataFrame:
     """Edges from resolved pair correlations; ``threshold`` is a number or column."""
@@ -111,13 +110,13 @@ def neighbours_per_sector(edges: DataFrame, dim: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ iterations
 
 def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Materialise a loop state with a reliable checkpoint.
+    """Write a loop's state and read it back.
 
     The state is node-sized (never edge-sized), so writing it each step is
     cheap next to the step's join, keeps every plan one step deep, and
     bounds what a lost executor would redo.
     """
-    return df.checkpoint(eager=True)
+    return stored(df, f"graph-step-{step}")
 
 
 ROWS_PER_LOOP_PARTITION = 2_000_000
@@ -133,22 +132,23 @@ def _loop_partitions(spark, edges: DataFrame) -> int:
 def _loop_input(df: DataFrame, partitions: int, key: str) -> DataFrame:
     """Loop-invariant adjacency: partitioned once by its join key and checkpointed,
     so each step plans against a short scan instead of the full derivation."""
-    return df.repartition(partitions, key).checkpoint(eager=True)
+    return stored(df.repartition(partitions, key), "graph-edges")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest ticker of its component.
 
     Min-label propagation with pointer jumping: each round takes the
     smallest label among a node and its neighbours, then replaces a label by
     its own label (shortcut), which roughly halves path lengths per round.
+    Labels only ever fall, so the rounds end when none does.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     parts = _loop_partitions(spark, edges)
     adj = _loop_input(both_directions(edges).select("src", "dst"), parts, "src")
     labels = nodes.select("ticker", F.col("ticker").alias("label"))
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         nb = (adj.join(labels.withColumnRenamed("ticker", "src"), "src")
               .groupBy(F.col("dst").alias("ticker")).agg(F.min("label").alias("nb")))
         prop = (labels.join(nb, "ticker", "left")
@@ -260,12 +260,14 @@ def greedy_communities_by_group(nodes: DataFrame, edges: DataFrame, group: Seque
             .applyInPandas(_greedy_per_group(total_weight, g), _community_schema(nodes, g)))
 
 
-def local_moving_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+def local_moving_communities(nodes: DataFrame, edges: DataFrame,
+                             least_gain: float = 1e-6) -> DataFrame:
     """Parallel local moves (first phase of Louvain) as DataFrame rounds.
 
     Each round every node in a hashed half of the nodes moves to the
     neighbouring community with the largest modularity gain, if positive.
     Moves follow edges, so a label never leaves its connected component.
+    Ends when each half in turn has raised modularity by less than ``least_gain``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -279,8 +281,8 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int
     state = _cut(state, 0)
     if m <= 0:
         return state.select("ticker", "community")
-    quiet = 0
-    for rnd in range(1, max_rounds + 1):
+    quiet, last = 0, -1.0
+    for rnd in itertools.count(1):
         tot = state.groupBy("community").agg(F.sum("k").alias("tot"))
         links = (adj.join(state.select(F.col("ticker").alias("dst"), F.col("community").alias("c")),
                           "dst")
@@ -303,9 +305,10 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int
                        "k"))
         new = _cut(new.join(state.select("ticker", F.col("community").alias("old")), "ticker"),
                    rnd)
-        moved = new.where(F.col("community") != F.col("old")).count()
         state = new.drop("old")
-        quiet = quiet + 1 if moved == 0 else 0
+        score = modularity(state.select("ticker", F.col("community").alias("community_id")), edges).first()["modularity"]
+        quiet = quiet + 1 if score - last < least_gain else 0
+        last = max(last, score)
         if quiet >= 2:
             break
     return state.select("ticker", "community")
@@ -353,30 +356,20 @@ def modularity(assign: DataFrame, edges: DataFrame, group: Sequence[str] = ()) -
             .select(*g, (F.col("inside") / F.col("m") - F.col("expected")).alias("modularity")))
 
 
-def communities(nodes: DataFrame, edges: DataFrame,
-                task_limit: int = COMPONENT_TASK_LIMIT) -> DataFrame:
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Greedy modularity communities, solved per connected component.
 
     A merge only joins communities linked by an edge, and the gain of a
     merge depends on the global edge weight m and on that component alone;
-    so each component is solved in its own task with the global m.
-    Components above ``task_limit`` nodes go to the local-moving rounds.
+    so each component is solved in its own task with the global m. For a graph
+    with a component that one task cannot hold, call
+    ``local_moving_communities`` instead.
     """
-    comps = connected_components(nodes, edges).cache()
+    comps = connected_components(nodes, edges).select("ticker", "component")
     m = edges.agg(F.sum("weight")).first()[0] or 0.0
-    big = comps.where(F.col("component_size") > task_limit)
-    small_nodes = (comps.where(F.col("component_size") <= task_limit)
-                   .select("ticker", "component"))
-    ea = small_nodes.select(F.col("ticker").alias("ticker_a"), "component")
-    small_edges = edges.join(ea, "ticker_a")
-    greedy = greedy_communities_by_group(small_nodes, small_edges, ["component"], m) \
-        .select("ticker", "community").withColumn("method", F.lit("greedy_modularity"))
-    if big.limit(1).count():
-        bn = big.select("ticker")
-        be = edges.join(bn.withColumnRenamed("ticker", "ticker_a"), "ticker_a")
-        moved = local_moving_communities(bn, be).withColumn("method", F.lit("local_moving"))
-        greedy = greedy.unionByName(moved)
-    return greedy
+    own = edges.join(comps.withColumnRenamed("ticker", "ticker_a"), "ticker_a")
+    return greedy_communities_by_group(comps, own, ["component"], m).select(
+        "ticker", "community", F.lit("greedy_modularity").alias("method"))
 
 
 def community_table(nodes: DataFrame, edges: DataFrame, assign: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _weights(df: DataFrame, amount: str, cash: DataFrame, out: str) -> DataFrame
     totals = df.groupBy("portfolio_id").agg(F.sum(amount).alias(f"_sum_{out}"))
     j = df.join(totals, "portfolio_id").join(cash, "portfolio_id", "left")
     denom = F.coalesce(F.col(f"_sum_{out}"), F.lit(0.0)) + F.col("cash")
-    return j.withColumn(out, F.col(amount) / denom).drop(f"_sum_{out}", "cash")
+    return j.withColumn(out, F.try_divide(F.col(amount), denom)).drop(f"_sum_{out}", "cash")
 
 
 def realized_weights(holdings: DataFrame) -> DataFrame:

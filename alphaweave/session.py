@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -57,3 +58,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/alphaweave-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """Write ``table`` below the checkpoint folder and read it back.
+
+    Later steps start from files that outlive any executor. The planner sees the written
+    size; a checkpointed frame would keep an estimate that every join in a loop multiplies.
+    """
+    spark = table.sparkSession
+    path = scratch_path(spark, label)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from alphaweave.operators import construct, solver
-from alphaweave.operators.contracts import OptimizationError
+from alphaweave.operators.contracts import PortfolioDefect
 from alphaweave.plans import queries as q
 from tests import fixtures as fx
 
 
 def _fixture_problem(spark, cap, sector_cap):
     dim, snap, cov = fx.dim_security(spark), fx.snapshot(spark), fx.covariance(spark)
-    mandates = fx.mandates(spark, [(1, 1000.0, 12, 0.0, 0.5, cap, sector_cap, 0.02)])
+    mandates = fx.mandates(spark, [(1, 1000.0, 10, 0.0, 0.5, cap, sector_cap, 0.02)])
     # every name is a candidate, priced so that it is affordable
     cands = (snap.select("ticker", "annualised_return")
              .join(dim.select("ticker", "sector"), "ticker")
@@ -27,24 +27,32 @@ def _fixture_problem(spark, cap, sector_cap):
     return cands, cov, mandates
 
 
-@pytest.mark.parametrize("cap,expected,sharpe", [
-    (0.10, {"MSFT": 0.03905, "JPM": 0.06095, "GOOG": 0.1, "NFLX": 0.1, "BAC": 0.1, "WFC": 0.1,
-            "GS": 0.1, "JNJ": 0.1, "PFE": 0.1, "MRK": 0.1, "UNH": 0.1}, 1.047081),
-    (0.20, {"GOOG": 0.05922, "NFLX": 0.17071, "BAC": 0.02929, "WFC": 0.14078, "GS": 0.2,
-            "PFE": 0.04426, "MRK": 0.15574, "UNH": 0.2}, 1.087201),
-])
-def test_max_sharpe_fixture(spark, cap, expected, sharpe):
-    cands, cov, mandates = _fixture_problem(spark, cap, 0.40)
+def _best_step(slope, sectors, cap, sector_cap):
+    """Portfolio that gains most along ``slope`` under the caps: the steepest names first."""
+    out, room, left = np.zeros(len(slope)), {}, 1.0
+    for i in np.argsort(-slope):
+        free = room.setdefault(sectors[i], sector_cap)
+        out[i] = min(cap, free, left)
+        room[sectors[i]] -= out[i]
+        left -= out[i]
+    return out
+
+
+@pytest.mark.parametrize("cap,sector_cap", [(0.15, 0.40), (0.20, 0.40), (0.30, 0.50)])
+def test_no_feasible_step_improves_the_optimum(spark, cap, sector_cap):
+    cands, cov, mandates = _fixture_problem(spark, cap, sector_cap)
     got = {r["ticker"]: r["weight"] for r in
            construct.optimal_weights(cands, cov, mandates).collect()}
-    assert got.keys() == expected.keys()
-    for t, w in expected.items():
-        assert got[t] == pytest.approx(w, abs=2e-5)
-    mu = np.array([0.08 + 0.01 * i for i in range(12)])
-    w = np.array([got.get(t, 0.0) for t in fx.ORDER])
-    c = np.array([[0.04 * (1.0 if a == b else 0.75 if fx.SECTOR_OF[a] == fx.SECTOR_OF[b]
-                           else 0.10) for b in fx.ORDER] for a in fx.ORDER])
-    assert solver.sharpe(w, mu, c, 0.02) == pytest.approx(sharpe, abs=1e-4)
+    names = list(fx.NAMES)
+    w = np.array([got.get(t, 0.0) for t in names])
+    gain = np.array([fx.NAMES[t][5] for t in names])
+    c = np.array([[fx.VARIANCE * fx.correlation(a, b) for b in names] for a in names])
+    assert w.sum() == pytest.approx(1, abs=1e-4) and w.max() <= cap + 1e-4
+    risk = np.sqrt(w @ c @ w)
+    slope = gain / risk - (w @ gain - 0.02) / risk ** 3 * (c @ w)
+    # The ratio rises towards its best point, so a flat best step proves the optimum.
+    best = _best_step(slope, [fx.SECTOR_OF[t] for t in names], cap, sector_cap)
+    assert slope @ (best - w) < 1e-3
 
 
 def test_default_sector_cap_is_infeasible(spark):
@@ -57,11 +65,11 @@ def test_default_sector_cap_is_infeasible(spark):
 
 def test_too_few_and_missing_covariance(spark):
     cands, cov, mandates = _fixture_problem(spark, 0.10, 0.40)
-    one = cands.where(F.col("ticker") == "AAPL")
+    one = cands.where(F.col("ticker") == "BRINE")
     assert construct.mandate_feasibility(one, cov, mandates).first()["status"] == \
         "too_few_candidates"
-    no_aapl = cov.where((F.col("ticker_a") != "AAPL") | (F.col("ticker_b") != "AAPL"))
-    st = construct.mandate_feasibility(cands, no_aapl, mandates).first()
+    partial = cov.where((F.col("ticker_a") != "BRINE") | (F.col("ticker_b") != "BRINE"))
+    st = construct.mandate_feasibility(cands, partial, mandates).first()
     assert st["status"] == "missing_covariance" and st["missing_pairs"] == 1
 
 
@@ -73,28 +81,28 @@ def _alloc_input(spark, rows, budget=1000.0):
 
 
 def test_floor_and_top_up_on_known_input(spark):
-    floor = _alloc_input(spark, [("AAPL", 0.5, 19.0), ("JPM", 0.3, 21.0), ("JNJ", 0.2, 15.5)])
+    floor = _alloc_input(spark, [("BRINE", 0.45, 17.0), ("AMPER", 0.35, 20.0),
+                                ("CLAYS", 0.2, 13.0)])
     got = {r["ticker"]: (r["shares"], r["leftover_cash"]) for r in floor.collect()}
-    assert {t: s for t, (s, _) in got.items()} == {"AAPL": 26, "JPM": 14, "JNJ": 12}
-    assert got["AAPL"][1] == pytest.approx(26.0)
+    assert {t: s for t, (s, _) in got.items()} == {"BRINE": 26, "AMPER": 17, "CLAYS": 15}
+    assert got["BRINE"][1] == pytest.approx(23.0)
     orders = {r["ticker"]: r for r in construct.share_allocation(floor).collect()}
-    assert {t: r["shares"] for t, r in orders.items()} == {"AAPL": 26, "JPM": 14, "JNJ": 13}
-    assert orders["AAPL"]["leftover_cash"] == pytest.approx(10.5)
-    assert orders["JNJ"]["weight"] == pytest.approx(0.2015)
-    assert orders["JNJ"]["target_weight"] == pytest.approx(0.2)
+    assert {t: r["shares"] for t, r in orders.items()} == {"BRINE": 26, "AMPER": 18, "CLAYS": 15}
+    assert orders["BRINE"]["leftover_cash"] == pytest.approx(3.0)
+    assert orders["AMPER"]["target_weight"] == pytest.approx(0.35)
 
 
 def test_missing_price_raises(spark):
-    floor = _alloc_input(spark, [("AAPL", 0.5, 19.0), ("JPM", 0.3, 21.0), ("JNJ", 0.2, None)])
-    with pytest.raises(OptimizationError):
+    floor = _alloc_input(spark, [("BRINE", 0.5, 17.0), ("AMPER", 0.5, None)])
+    with pytest.raises(PortfolioDefect):
         construct.share_allocation(floor)
 
 
 def test_affordability_is_inclusive(spark):
-    df = spark.createDataFrame([("AAPL", 19.0), ("JPM", 21.0), ("NVDA", 6813.0), ("X", 100.0),
+    df = spark.createDataFrame([("BRINE", 17.0), ("AMPER", 99.5), ("TORCH", 100.5), ("X", 100.0),
                                 ("Y", None)], "ticker string, price double")
     kept = construct.within_cap(df.withColumn("cap", F.lit(0.10 * 1000)))
-    assert {r["ticker"] for r in kept.collect()} == {"AAPL", "JPM", "X"}
+    assert {r["ticker"] for r in kept.collect()} == {"BRINE", "AMPER", "X"}
 
 
 def _brute_top_up(targets, prices, shares, budget):

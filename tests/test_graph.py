@@ -1,8 +1,7 @@
-"""Correlation graph on the 12-name fixture and laws on the shared tables."""
+"""Correlation graph on the 10-name fixture and laws on the shared tables."""
 
 from __future__ import annotations
 
-import math
 import os
 
 import numpy as np
@@ -22,11 +21,11 @@ def fixture_graph(spark):
 
 def test_edges_within_sectors_only(fixture_graph):
     nodes, edges = fixture_graph
-    assert nodes.count() == 12
+    assert nodes.count() == 10
     rows = edges.collect()
-    assert len(rows) == 18
+    assert len(rows) == 12
     assert all(fx.SECTOR_OF[r["ticker_a"]] == fx.SECTOR_OF[r["ticker_b"]] for r in rows)
-    assert all(r["ticker_a"] < r["ticker_b"] and r["weight"] == 0.75 for r in rows)
+    assert all(r["ticker_a"] < r["ticker_b"] and r["weight"] == fx.SAME_SECTOR for r in rows)
 
 
 def test_high_threshold_keeps_isolated_nodes(spark):
@@ -34,16 +33,18 @@ def test_high_threshold_keeps_isolated_nodes(spark):
     nodes, edges = graph.graph_nodes(cov), graph.correlation_edges(cov, 0.99)
     assert edges.count() == 0
     deg = graph.degrees(nodes, edges).collect()
-    assert len(deg) == 12 and all(r["degree"] == 0 for r in deg)
+    assert len(deg) == 10 and all(r["degree"] == 0 for r in deg)
 
 
 def test_centralities(fixture_graph):
     nodes, edges = fixture_graph
-    dc = graph.degree_centrality(nodes, edges).collect()
-    assert all(r["degree_centrality"] == pytest.approx(3 / 11) for r in dc)
-    ec = graph.eigenvector_centrality(nodes, edges).collect()
-    assert all(r["eigenvector_centrality"] == pytest.approx(1 / math.sqrt(12), abs=1e-6)
-               for r in ec)
+    peers = {"Energy": 3, "Utilities": 2, "Materials": 2}
+    for r in graph.degree_centrality(nodes, edges).collect():
+        assert r["degree_centrality"] == pytest.approx(peers[fx.SECTOR_OF[r["ticker"]]] / 9)
+    # The largest clique takes all: four equal entries of norm 1.
+    for r in graph.eigenvector_centrality(nodes, edges).collect():
+        want = 0.5 if fx.SECTOR_OF[r["ticker"]] == "Energy" else 0.0
+        assert r["eigenvector_centrality"] == pytest.approx(want, abs=1e-4)
 
 
 def test_communities_equal_sectors(fixture_graph):
@@ -54,7 +55,17 @@ def test_communities_equal_sectors(fixture_graph):
         groups.setdefault(r["community_id"], set()).add(fx.SECTOR_OF[r["ticker"]])
     assert sorted(groups) == [0, 1, 2]
     assert all(len(s) == 1 for s in groups.values())
-    assert table[0]["modularity"] == pytest.approx(2 / 3)
+    assert table[0]["modularity"] == pytest.approx(5 / 8)
+
+
+def test_component_of_a_long_chain(spark):
+    names = [f"N{i:03d}" for i in range(60)]
+    nodes = spark.createDataFrame([(t,) for t in names], "ticker string")
+    edges = spark.createDataFrame(
+        [(a, b, 1.0, 1.0) for a, b in zip(names, names[1:])],
+        "ticker_a string, ticker_b string, correlation double, weight double")
+    found = graph.connected_components(nodes, edges).collect()
+    assert {(r["component"], r["component_size"]) for r in found} == {("N000", 60)}
 
 
 def test_components_and_negative_links(spark):
