@@ -49,7 +49,7 @@ def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     for k in range(width):
         # Words after the end of a short text count as absent.
         ahead = np.zeros(n, np.uint64)
-        ahead[:n - k or None] = words.hash[k:]
+        ahead[:max(n - k, 0)] = words.hash[k:]
         short = np.flatnonzero((counts > 0) & (counts <= k))
         ahead[begins[short]] = 0
         made = mix(made * _STEP + ahead)

@@ -1,23 +1,13 @@
-"""Written tables that cut a job's lineage."""
+"""Written tables that cut a job's lineage, and keys of their rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alphaweave.session import scratch_path
+from alphaweave.session import stored
 
-
-def stored(table: DataFrame, label: str) -> DataFrame:
-    """Write ``table`` below the session's shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and the planner sees the
-    written size instead of an estimate multiplied by every join before it.
-    """
-    spark = table.sparkSession
-    path = scratch_path(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+__all__ = ["row_key", "stored"]
 
 
 def row_key() -> Column:
