@@ -147,6 +147,10 @@ def gold_contract_report(dim: DataFrame, snapshot: DataFrame, cov: DataFrame) ->
     out = key_checks(dim, "dim_security", DIM_SECURITY_REQUIRED)
     out = out.unionByName(key_checks(snapshot, "fact_security_snapshot", SNAPSHOT_REQUIRED))
     cov_missing = len([c for c in COVARIANCE_REQUIRED if c not in cov.columns])
+    cov = cov.withColumns({c: F.lit(None).cast(
+        "string" if c.startswith("ticker") else "double")
+        for c in ("ticker_a", "ticker_b", "correlation", "covariance_annual")
+        if c not in cov.columns})
     conflicts = pair_conflicts(cov).agg(F.count(F.lit(1)).alias("v"))
     corr = F.col("correlation")
     nan_corr = cov.agg(F.count(F.when(corr.isNull() | F.isnan(corr), 1)).alias("v"))
@@ -158,6 +162,8 @@ def gold_contract_report(dim: DataFrame, snapshot: DataFrame, cov: DataFrame) ->
                                              F.col("v").cast("bigint").alias("violations")))
                 .select(F.lit("fact_return_covariance").alias("table_name"), "check",
                         "violations"))
+    dim, snapshot = (x if "ticker" in x.columns else x.select(
+        F.lit(None).cast("string").alias("ticker")) for x in (dim, snapshot))
     shared = (dim.select("ticker").distinct()
               .join(snapshot.select("ticker").distinct(), "ticker", "inner")
               .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))

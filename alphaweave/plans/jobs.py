@@ -36,6 +36,10 @@ RECOMMENDATION_SCHEMA = T.StructType([
 ])
 
 
+class RunFailed(RuntimeError):
+    """A step of an orchestrated run failed; the steps after it did not run."""
+
+
 @dataclass
 class JobResult:
     name: str
@@ -56,8 +60,6 @@ def value_screen_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
                      min_score: float = 0.5, top_n: int = 40) -> JobResult:
     dim = read_table(spark, inputs, "dim_security")
     snap = read_table(spark, inputs, "fact_security_snapshot")
-    read_obs = Observation("read")
-    dim = dim.observe(read_obs, F.count(F.lit(1)).alias("dim_rows"))
     master = screen.security_master(dim, snap, validate=True)
     scored = screen.value_scores(master).checkpoint(eager=True)
     obs = Observation("scored")
@@ -70,7 +72,9 @@ def value_screen_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
     short_obs = Observation("short")
     _overwrite(short.observe(short_obs, F.count(F.lit(1)).alias("shortlisted")),
                f"{out}/iq_value_screen")
-    counts = {**obs.get, **short_obs.get}
+    # Both counts come from the files' footers.
+    counts = {"securities_read": dim.count(), "snapshots_read": snap.count(),
+              **obs.get, **short_obs.get}
     return JobResult("value_screen", {"universe": f"{out}/iq_security_full",
                                       "shortlist": f"{out}/iq_value_screen"}, counts)
 
@@ -161,6 +165,15 @@ def optimizer_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetim
                                    "status": f"{out}/iq_portfolio_status"}, counts)
 
 
+def read_plan(spark: SparkSession, path: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Recommended orders of one run, or of all; no rows where no mandate could be met."""
+    schema = T.StructType([*RECOMMENDATION_SCHEMA, T.StructField("run_id", T.StringType())])
+    plan = spark.read.schema(schema).parquet(path)
+    if run_ts is not None:
+        plan = plan.where(F.col("run_id") == _run_stamp(run_ts))
+    return plan.drop("run_id")
+
+
 def recommendation_rows(orders: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Order rows with realised weight over the portfolio's money, stamped with the run."""
     totals = orders.groupBy("portfolio_id").agg(
@@ -172,10 +185,14 @@ def recommendation_rows(orders: DataFrame, run_ts: dt.datetime) -> DataFrame:
                     F.lit(run_ts).cast("timestamp").alias("as_of_date")))
 
 
-def actuals_refresh_job(spark: SparkSession, inputs: str, out: str,
-                        run_ts: dt.datetime) -> JobResult:
-    """Append today's re-priced actuals; a rerun on the same UTC day replaces that day."""
-    holdings = read_table(spark, inputs, "portfolio_holdings")
+def actuals_refresh_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
+                        holdings: DataFrame | None = None) -> JobResult:
+    """Append today's re-priced actuals; a rerun on the same UTC day replaces that day.
+
+    ``holdings`` are the positions to price, by default the purchased ones of the inputs.
+    """
+    if holdings is None:
+        holdings = read_table(spark, inputs, "portfolio_holdings")
     snap = read_table(spark, inputs, "fact_security_snapshot")
     actuals = track.reprice_positions(holdings, snap, run_ts).checkpoint(eager=True)
     (actuals.withColumn("as_of_day", F.to_date("as_of_date")).write.mode("overwrite")
@@ -184,8 +201,9 @@ def actuals_refresh_job(spark: SparkSession, inputs: str, out: str,
     values = (actuals.groupBy("portfolio_id")
               .agg((F.coalesce(F.sum("dollar_amount"), F.lit(0.0)) + F.max("leftover_cash"))
                    .alias("total_value")))
-    counts = {"rows": actuals.count(),
-              "total_value": {r["portfolio_id"]: r["total_value"] for r in values.collect()}}
+    totals = values.agg(F.count(F.lit(1)).alias("portfolios"),
+                        F.sum("total_value").alias("total_value")).first()
+    counts = {"rows": actuals.count(), **totals.asDict()}
     return JobResult("actuals_refresh", {"actuals": f"{out}/iq_portfolio_actuals"}, counts)
 
 
@@ -196,7 +214,9 @@ def orchestrated_run(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
     Before purchase the chain is contract gate, value screen, graph,
     optimizer, actuals refresh.  After purchase (recommended positions exist,
     or ``purchased`` is set) plans are frozen and only the contract gate and
-    the actuals refresh run.  Returns the run log, one row per step.
+    the actuals refresh run; until then the actuals price the plan that this
+    run has made.  Returns the run log, one row per step; a step that fails
+    ends the run with ``RunFailed``.
     """
     log: list[tuple[str, str, str, float]] = []
 
@@ -204,10 +224,10 @@ def orchestrated_run(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
         start = time.time()
         try:
             result = fn()
-        except Exception as exc:  # recorded in the log; later steps are skipped
-            log.append((name, "failed", str(exc)[:500], time.time() - start))
-            return None
-        log.append((name, "ok", repr(result.counts)[:500], time.time() - start))
+        except Exception as exc:
+            done = ", ".join(entry[0] for entry in log) or "none"
+            raise RunFailed(f"step {name} failed after these steps: {done}") from exc
+        log.append((name, "ok", repr(result.counts), time.time() - start))
         return result
 
     if purchased is None:
@@ -241,12 +261,18 @@ def orchestrated_run(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
             cands = construct.affordable_candidates(
                 shortlists, read_table(spark, inputs, "fact_security_snapshot"),
                 mandates).checkpoint(eager=True)
-            return optimizer_job(spark, inputs, out, run_ts, cands)
+            state["plan"] = optimizer_job(spark, inputs, out, run_ts, cands)
+            return state["plan"]
 
         chain += [("value_screen", screen_step), ("diversification_graph", graph_step),
                   ("optimizer", optimize_step)]
-    chain.append(("actuals_refresh", lambda: actuals_refresh_job(spark, inputs, out, run_ts)))
+
+    def actuals_step():
+        plan = None if purchased else read_plan(
+            spark, state["plan"].tables["recommendation"], run_ts)
+        return actuals_refresh_job(spark, inputs, out, run_ts, plan)
+
+    chain.append(("actuals_refresh", actuals_step))
     for name, fn in chain:
-        if step(name, fn) is None:
-            break
+        step(name, fn)
     return spark.createDataFrame(log, "step string, status string, detail string, seconds double")

@@ -499,7 +499,7 @@ def mandate_diversification(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_optimizer_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "optimizer")
     result = jobs.optimizer_job(spark, root, out, RUN_TS, _candidates(spark, root))
-    return spark.read.parquet(result.tables["recommendation"]).select(
+    return jobs.read_plan(spark, result.tables["recommendation"]).select(
         "portfolio_id", "ticker", "target_weight", "price", "shares", "dollar_amount",
         "weight", "leftover_cash", "source", "as_of_date")
 
