@@ -9,6 +9,7 @@ commits (a lost executor leaves no half file) and any store that Spark can write
 
 from __future__ import annotations
 
+from array import array
 from functools import cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from alphaweave.llm.pieces import distinct_pieces, slices
 
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 BLOCK_SCHEMA = ("part int, start long, n_ids long, bits int, "
                 "doc_ids array<long>, offsets array<long>, packed binary")
 
@@ -71,12 +72,12 @@ def _encode(texts: pa.Array, config: str, end_id: int) -> tuple[np.ndarray, np.n
         new = words
     for at in range(0, len(new), 1024):
         lot = new[at:at + 1024]
-        known.update((w, np.array(e.ids, np.uint32)) for w, e in
+        known.update((w, array("I", e.ids).tobytes()) for w, e in
                      zip(lot, coder.encode_batch_fast(lot, add_special_tokens=False)))
     coded = [known[w] for w in words]
-    sizes = np.array([len(c) for c in coded], np.int64)
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
     begins = np.cumsum(sizes) - sizes
-    flat = np.concatenate([*coded, np.zeros(0, np.uint32)])
+    flat = np.frombuffer(b"".join(coded), np.uint32)
     # Lay the words' ids out by position, leaving one slot after each text for the end id.
     lengths = sizes[places]
     text_of = np.repeat(np.arange(len(counts)), counts)
@@ -114,7 +115,8 @@ def write_packed(documents: DataFrame, tokenizer_json: str, path: str, end_id: i
                 start += len(ids)
 
     schema = pa.schema([
-        ("part", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+        ("part", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
+        ("bits", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
         ("offsets", pa.list_(pa.int64())), ("packed", pa.binary())])
     (documents.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
