@@ -35,6 +35,8 @@ PIVOTS = 4
 SLOTS = 1 << 16
 #: Preceding shingles by which a pair's later matches are told from its first.
 EARLIER = 6
+#: 64-bit words of a set's parity mask.
+MASK_WORDS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,6 +110,12 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray,
     return out
 
 
+def parity_mask(elements: np.ndarray) -> np.ndarray:
+    """Bits on which an odd number of ``elements`` fall, as 64-bit words."""
+    bits = 64 * MASK_WORDS
+    return np.packbits(np.bincount(elements % bits, minlength=bits) & 1).view(np.int64)
+
+
 def bands_of(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     """One 64-bit key per band of ``rows`` registers."""
     split = signatures.reshape(len(signatures), -1, rows).astype(np.uint64)
@@ -217,6 +225,10 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     ``(1 - threshold)`` of each. Ordered by how common they are, passages that many texts
     quote come last and bring no pairs. The counts, kept in a fixed number of slots, only
     steer the order: no pair depends on their being exact.
+
+    Each set also carries a mask of parities: a bit tells whether an odd number of its shingles
+    fall on it. Two masks differ in no more bits than the sets differ in shingles, so a pair
+    whose masks differ too much cannot reach the threshold.
     """
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
@@ -232,15 +244,18 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
             "slot").agg(F.sum("n")).collect():
         common[slot] = n
 
+    mask_columns = [f"mask_{k}" for k in range(MASK_WORDS)]
+
     def rarest(batches):
         for batch in batches:
-            taken, held = [np.zeros(0, np.uint32)], []
+            taken, held, masks = [np.zeros(0, np.uint32)], [], []
             for row in batch.column(2):
                 found = np.frombuffer(row.as_buffer(), np.uint32)
                 size = len(found) - int(np.ceil(threshold * len(found) - 1e-9)) + 1
                 # The sets ascend, so a stable order breaks ties by hash.
                 taken.append(found[np.argsort(common[found % SLOTS], kind="stable")[:size]])
                 held.append(len(found))
+                masks.append(parity_mask(found))
             sizes = np.array([len(x) for x in taken[1:]], np.int64)
             rows = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
@@ -248,6 +263,7 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
             back = np.arange(1, EARLIER + 1)
             before = flat[np.maximum(np.arange(len(rows))[:, None] - back, 0)]
             none = (place[:, None] < back).ravel()
+            mask = np.array(masks, np.int64).reshape(-1, MASK_WORDS)[rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(flat.astype(np.int64)),
                  batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
@@ -255,19 +271,22 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
                  pa.array(np.array(held, np.int64)[rows] - place),
                  pa.FixedSizeListArray.from_arrays(pa.array(
                      before.view(np.int32).ravel(), mask=none), EARLIER).cast(
-                         pa.list_(pa.int32()))],
-                ["bucket", "node", "label", "size", "after", "earlier"])
+                         pa.list_(pa.int32())),
+                 *[pa.array(mask[:, k]) for k in range(MASK_WORDS)]],
+                ["bucket", "node", "label", "size", "after", "earlier", *mask_columns])
 
     rare = stored(texts.select("node", "label", "elements").mapInArrow(
         rarest, "bucket long, node long, label long, size long, after long, "
-                "earlier array<int>"), "rare")
+                "earlier array<int>, " + ", ".join(f"{m} long" for m in mask_columns)), "rare")
     left = stored(_split(rare), "split")
     # A pair counts where it shares its first shingle: then no earlier ones agree, and no more
     # than those from there on (``after``) can.
     enough = threshold / (1 + threshold)
+    apart = " + ".join(f"bit_count(l.{m} ^ r.{m})" for m in mask_columns)
     return stored(left.alias("l").join(left.alias("r"), "bucket").where(
         "l.node < r.node and l.label <> r.label and least(l.after, r.after) >= "
         f"{enough} * (l.size + r.size) - 1e-6 and "
+        f"{apart} <= {1 - 2 * enough} * (l.size + r.size) + 1e-6 and "
         "not coalesce(arrays_overlap(l.earlier, r.earlier), false)").select(
         F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "pairs")
 

@@ -81,6 +81,17 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert neardup.without_near_duplicates(docs).count() == 2
 
 
+def test_parity_masks_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 3000):
+        left = rng.choice(1 << 20, size, replace=False).astype(np.uint32)
+        right = np.concatenate([left[size // 5:], rng.integers(1 << 20, 1 << 21, 7)]).astype(
+            np.uint32)
+        differ = neardup.parity_mask(left) ^ neardup.parity_mask(right)
+        bits = int(np.unpackbits(differ.view(np.uint8)).sum())
+        assert bits <= len(np.setxor1d(left, right))
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     a, b = np.arange(1, 301, dtype=np.uint32), np.arange(61, 361, dtype=np.uint32)
