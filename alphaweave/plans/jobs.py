@@ -117,18 +117,28 @@ def diversification_graph_job(spark: SparkSession, inputs: str, out: str,
                       "edges": f"{out}/iq_correlation_edges"}, counts)
 
 
-def mandate_graphs(shortlists: DataFrame, cov: DataFrame, mandates: DataFrame):
-    """Per mandate: graph metrics and edges of its shortlist at its own threshold."""
+def write_mandate_graphs(shortlists: DataFrame, cov: DataFrame, mandates: DataFrame,
+                         out: str) -> dict[str, str]:
+    """Per mandate, write the edges and the graph metrics of its shortlist at its own threshold.
+
+    Returns the folders of both tables, which are keyed by ``portfolio_id``.
+    """
+    spark = shortlists.sparkSession
+    tables = {"edges": f"{out}/iq_mandate_edges", "metrics": f"{out}/iq_mandate_metrics"}
     params = screen.with_mandate_defaults(mandates).select("portfolio_id", "correlation_threshold")
     pairs = pair_correlations(restrict_to(cov, shortlists.select("ticker")))
     a = shortlists.select("portfolio_id", F.col("ticker").alias("ticker_a"))
     b = shortlists.select("portfolio_id", F.col("ticker").alias("ticker_b"))
-    per = (pairs.join(a, "ticker_a").join(b, ["portfolio_id", "ticker_b"])
-           .join(params, "portfolio_id"))
-    edges = graph.strong_edges(per, F.col("correlation_threshold")).select(
-        "portfolio_id", "ticker_a", "ticker_b", "weight", "correlation")
-    nodes = shortlists.select("portfolio_id", "ticker")
-    return graph.bounded_graph_metrics(nodes, edges, ["portfolio_id"]), edges
+    # A shortlist is short, so its own pairs are few: they meet the pair table on both ends.
+    wanted = a.join(b, "portfolio_id").where("ticker_a < ticker_b").join(params, "portfolio_id")
+    edges = graph.strong_edges(pairs.join(wanted, ["ticker_a", "ticker_b"]),
+                               F.col("correlation_threshold"))
+    _overwrite(edges.select("portfolio_id", "ticker_a", "ticker_b", "weight", "correlation"),
+               tables["edges"])
+    _overwrite(graph.bounded_graph_metrics(shortlists.select("portfolio_id", "ticker"),
+                                           spark.read.parquet(tables["edges"]),
+                                           ["portfolio_id"]), tables["metrics"])
+    return tables
 
 
 def optimizer_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,

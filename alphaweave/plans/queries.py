@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from alphaweave.functions import measures
 from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
 from alphaweave.plans import jobs
-from alphaweave.session import checkpoint_root, scratch_path
+from alphaweave.session import checkpoint_root, scratch_path, stored
 from alphaweave.sources.tables import read_raw, read_table, table_path
 from alphaweave.streaming import ticks as ticks_stream
 
@@ -103,7 +103,10 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mandate_shortlists(spark: SparkSession, root: str) -> DataFrame:
-    return _shortlists(spark, root)
+    """Write the shortlist of every mandate and return the written table."""
+    return stored(screen.mandate_shortlists(_kept(_scored(spark, root)),
+                                            _t(spark, root, "portfolio_mandates")),
+                  "mandate-shortlists")
 
 
 # ---------------------------------------------------------------- model
@@ -354,9 +357,11 @@ def mandate_feasibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def optimal_weights(spark: SparkSession, root: str) -> DataFrame:
-    return construct.optimal_weights(_candidates(spark, root),
-                                     _t(spark, root, "fact_return_covariance"),
-                                     _t(spark, root, "portfolio_mandates"))
+    """Weights of every solvable mandate; the status of each is written beside them."""
+    inputs = (_candidates(spark, root), _t(spark, root, "fact_return_covariance"),
+              _t(spark, root, "portfolio_mandates"))
+    status = stored(construct.mandate_feasibility(*inputs), "mandate-status")
+    return construct.optimal_weights(*inputs, status)
 
 
 # ---------------------------------------------------------------- tracking
@@ -459,14 +464,14 @@ def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_close(spark: SparkSession, root: str) -> DataFrame:
     tables = _stream_outputs(spark, root)
-    return spark.read.parquet(tables.bars).select(
+    return tables.daily_bars(spark).select(
         "ticker", "trade_day", "open_price", "high_price", "low_price", "close_price",
         "close_ts", "ticks", "volume")
 
 
 def stream_reprice(spark: SparkSession, root: str) -> DataFrame:
     tables = _stream_outputs(spark, root)
-    return spark.read.parquet(tables.repriced).select(
+    return tables.repriced_positions(spark).select(
         "portfolio_id", "ticker", "trade_day", "shares", "purchase_price", "close_price",
         "dollar_amount", "unrealized_return")
 
@@ -489,10 +494,12 @@ def diversification_graph_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mandate_diversification(spark: SparkSession, root: str) -> DataFrame:
-    metrics, edges = jobs.mandate_graphs(_shortlists(spark, root),
-                                         _t(spark, root, "fact_return_covariance"),
-                                         _t(spark, root, "portfolio_mandates"))
-    return metrics.select("portfolio_id", "ticker", "community_id", "degree_centrality",
+    """Write the edge and metrics tables of every mandate's graph and return the metrics."""
+    out = scratch_path(spark, "mandate-graphs")
+    tables = jobs.write_mandate_graphs(_shortlists(spark, root),
+                                       _t(spark, root, "fact_return_covariance"),
+                                       _t(spark, root, "portfolio_mandates"), out)
+    return spark.read.parquet(tables["metrics"]).select("portfolio_id", "ticker", "community_id", "degree_centrality",
                           "eigenvector_centrality")
 
 

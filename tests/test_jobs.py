@@ -72,3 +72,22 @@ def test_a_failed_step_ends_the_run(spark):
         f"{inputs}/dim_security.parquet")
     with pytest.raises(jobs.RunFailed, match="contract_gate"):
         jobs.orchestrated_run(spark, inputs, scratch_path(spark, "job-outputs"), RUN)
+
+
+def test_mandate_graphs_are_written_at_each_threshold(spark):
+    names = spark.createDataFrame(
+        [(1, "AA"), (1, "BB"), (1, "CC"), (2, "AA"), (2, "BB"), (3, "CC")],
+        "portfolio_id bigint, ticker string")
+    cov = spark.createDataFrame(
+        [("BB", "AA", 0.7, 0.1, 0.1, 250), ("AA", "CC", -0.6, 0.1, 0.1, 250), ("BB", "CC", 0.2, 0.1, 0.1, 250)],
+        "ticker_a string, ticker_b string, correlation double, covariance_daily double, "
+        "covariance_annual double, common_trading_days bigint")
+    mandates = spark.createDataFrame([(1, None), (2, 0.8), (3, 0.1)],
+                                     "portfolio_id bigint, correlation_threshold double")
+    tables = jobs.write_mandate_graphs(names, cov, mandates, scratch_path(spark, "graphs-test"))
+    edges = spark.read.parquet(tables["edges"]).select("portfolio_id", "ticker_a", "ticker_b")
+    assert sorted(map(tuple, edges.collect())) == [(1, "AA", "BB"), (1, "AA", "CC")]
+    metrics = spark.read.parquet(tables["metrics"])
+    degrees = {(r["portfolio_id"], r["ticker"]): r["degree_centrality"] for r in metrics.collect()}
+    assert degrees == {(1, "AA"): 1.0, (1, "BB"): 0.5, (1, "CC"): 0.5,
+                       (2, "AA"): 0.0, (2, "BB"): 0.0, (3, "CC"): 1.0}

@@ -74,7 +74,7 @@ def _stream_answer(spark, out):
         "tick_id", "ticker", "ts", "price", "size", "venue", "trade_day")
     quarantine = tables.quarantine(spark).select(
         "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
-    bars = spark.read.parquet(tables.bars).select(
+    bars = tables.daily_bars(spark).select(
         "ticker", "trade_day", "open_price", "high_price", "low_price", "close_price",
         "close_ts", "ticks", "volume")
     return (sorted(tuple(r) for r in clean.collect()),
@@ -122,3 +122,23 @@ def test_replayed_batch_is_idempotent(spark):
     assert sorted(tuple(r) for r in got.select(
         "tick_id", "ticker", "ts", "price", "reason", "deliveries", "first_ingested_at")
         .collect()) == want
+
+
+def test_one_tick_delivered_with_two_days_in_two_batches(spark):
+    """The earliest delivery stands, whichever batch brings it, and an emptied day stays empty."""
+    day = dt.datetime(2026, 6, 1, 15, tzinfo=UTC)
+    next_day = day + dt.timedelta(days=1)
+    later = next_day + dt.timedelta(days=1)
+    # Invented trades: tick 1 is stated on two days, and its day has no other tick.
+    first = [(1, "AAA", next_day, 10.0, 5, "X", later),
+             (2, "BBB", later, 20.0, 5, "X", later)]
+    second = [(1, "AAA", day, 11.0, 5, "X", next_day)]
+    third = [(3, "AAA", next_day, 12.0, 5, "X", later)]
+    for batches in ([first, second], [second, first], [first, second, third],
+                    [second, third, first]):
+        out = tempfile.mkdtemp(prefix="ticks-days-")
+        tables = ticks_stream.TickTables(out)
+        for epoch, rows in enumerate(batches):
+            ticks_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMA), epoch, tables,
+                                       _dim(spark), None)
+        assert _stream_answer(spark, out) == _batch_answer(spark, sum(batches, []))
