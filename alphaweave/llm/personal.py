@@ -1,10 +1,10 @@
 """Personal data in whole texts: known forms, and identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form.
-They seed a bootstrap: the words around them are patterns, patterns that mostly surround
-identifiers of one kind gain confidence, and through them so do other number-like words in
-the same contexts, whose own contexts count in the next round. What confident patterns
-surround is personal data too, whatever its form.
+They seed a bootstrap: the words around them are patterns, and a pattern that nearly always
+surrounds identifiers of one kind is confident. It accepts the other number-like words in its
+context, whose own contexts count from then on, until no new word is accepted. What confident
+patterns surround is personal data too, whatever its form.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ KINDS = ("email", "ip", "card", "phone")
 LEAST_SUPPORT = 5
 #: Confidence from which a pattern's other words count as identifiers.
 CONFIDENT = 0.8
-ROUNDS = 3
 
 _ANY = re.compile(r"[0-9@]")
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -141,28 +140,30 @@ def _learned(mentions: DataFrame) -> DataFrame:
     """Confident patterns: ``pattern``, ``kind`` and ``confidence``.
 
     ``mentions`` has kind (-1: unknown), patterns and instance. A pattern's confidence in a
-    kind is the mean of its distinct instances' confidences (one doubtful instance is added);
-    an unseen instance is as sure as its patterns together: 1 minus the product of their
-    doubts.
+    kind is the mean of its distinct instances' confidences (one doubtful instance is added).
+    An unseen instance has none until confident patterns accept it, so that no pattern gains
+    from words it has only suspected; it is then as sure as these patterns together: 1 minus
+    the product of their doubts.
     """
     edges = stored(mentions.select("kind", "instance", F.explode("patterns").alias("pattern"))
                    .distinct(), "pattern-graph")
-    seeds = edges.where("kind >= 0").select("instance", "kind").distinct().withColumn(
+    sure = edges.where("kind >= 0").select("instance", "kind").distinct().withColumn(
         "sure", F.lit(1.0))
     unseen = edges.where("kind < 0").select("pattern", "instance")
     size = edges.groupBy("pattern").agg(F.count_distinct("instance").alias("size"))
     links = edges.select("pattern", "instance").distinct()
-    sure = seeds
-    for _ in range(ROUNDS):
+    doubt = F.product(1 - F.col("confidence"))
+    while True:
         patterns = stored(links.join(sure, "instance").groupBy("pattern", "kind").agg(
             F.sum("sure").alias("sure"), F.count("*").alias("support")).where(
             F.col("support") >= LEAST_SUPPORT).join(size, "pattern").select(
             "pattern", "kind", (F.col("sure") / (F.col("size") + 1)).alias("confidence")).where(
-            "confidence >= 0.5"), "patterns")
-        doubt = F.product(1 - F.col("confidence"))
-        sure = seeds.union(unseen.join(patterns, "pattern").groupBy("instance", "kind").agg(
-            (1 - doubt).alias("sure")).join(seeds, ["instance", "kind"], "left_anti"))
-    return patterns.where(F.col("confidence") >= CONFIDENT)
+            F.col("confidence") >= CONFIDENT), "patterns")
+        accepted = stored(unseen.join(patterns, "pattern").groupBy("instance", "kind").agg(
+            (1 - doubt).alias("sure")).join(sure, ["instance", "kind"], "left_anti"), "accepted")
+        if not accepted.take(1):
+            return patterns
+        sure = stored(sure.union(accepted), "sure")
 
 
 def _found_by_context(scanned: DataFrame) -> DataFrame:

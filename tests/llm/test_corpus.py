@@ -148,6 +148,25 @@ def test_personal_data_by_form_and_context(spark):
     assert texts[103] == "call <phone> or 10.0.0.256 or <ip>, <card>"
 
 
+def test_contexts_shared_with_ordinary_numbers_find_nothing(spark):
+    docs = table(spark, [(i, f"please see {f'a{i}@mail.test' if i < 52 else 7000 + i} for more")
+                         for i in range(100)])
+    rows = personal.personal_spans(docs).collect()
+    assert sum(len(r.known) for r in rows) == 52 and not any(r.found for r in rows)
+
+
+def test_accepted_words_lead_on_to_further_contexts(spark):
+    # Each context has too few addresses of its own: it needs the words that the last one found.
+    texts = [f"ask k0 a{i}@mail.test" for i in range(30)]
+    for k in range(4):
+        texts += [f"ask k{k} ref{k}00{i}" for i in range(4)]
+        texts += [f"ask k{k + 1} ref{k}00{i}" for i in range(4)]
+        texts += [f"ask k{k + 1} b{i}@mail.test" for i in range(21)]
+    texts += [f"ask k4 ref400{i}" for i in range(4)]
+    rows = personal.personal_spans(table(spark, enumerate(texts))).collect()
+    assert all(len(r.known) + len(r.found) == 1 for r in rows)
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(8)
     texts = ["\n".join(prose(rng, words=30) for _ in range(rng.randint(1, 9))) for _ in range(20)]
