@@ -11,7 +11,6 @@ little. Texts are read once for scores; what is joined afterwards are short rows
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -55,16 +54,14 @@ def _letters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield slot.astype(np.int64), offsets.astype(np.int64) - offsets[0]
 
 
-def fit_letters(documents: DataFrame, least_share: float = 0.001) -> LetterModel:
+def fit_letters(documents: DataFrame) -> LetterModel:
     """Letter-triple frequencies of each ``language`` over every text of ``documents``.
 
-    Rows without language or of languages below ``least_share`` of the rows are left out.
+    One document is enough for a language, however large the table: the texts of a language
+    that is left out could only be taken for another. Rows without language are left out.
     """
-    rows = documents.where("language is not null").groupBy("language").count()
-    total = rows.agg(F.sum("count")).first()[0] or 0
-    # At most 1 / least_share languages pass.
-    languages = sorted(r.language for r in rows.where(
-        F.col("count") >= least_share * total).select("language").collect())
+    languages = sorted(r.language for r in documents.where("language is not null").select(
+        "language").distinct().collect())
     place = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +118,43 @@ def _scored(model: LetterModel):
     return score
 
 
-def _by_language(languages: list[str], column: Column) -> list[Column]:
-    return [F.count(F.when(column == i, 1)).alias(f"n{i}") for i in range(len(languages))]
+def _counted(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows by ``keys``: how many are best in each language (a map), and in any."""
+    known = F.col("best").isNotNull()
+    return rows.groupBy(*keys, "best").agg(F.count("*").alias("n")).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("best", "n")))).alias("counts"),
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("total"))
 
 
-def _smoothed(counts: list[Column], parent: list[Column], weight: float) -> Column:
-    total = reduce(lambda a, b: a + b, counts)
-    return F.array(*[(n + weight * p) / (total + weight) for n, p in zip(counts, parent)])
+def _smoothed(parent: Column, weight: float = PRIOR_WEIGHT) -> Column:
+    """Shares of the languages by ``counts`` and ``total``, leaning on those of ``parent``."""
+    return F.transform(parent, lambda p, i: (
+        F.coalesce(F.try_element_at("counts", i), F.lit(0)) + weight * p) / (
+        F.col("total") + weight))
+
+
+def _fused(names: list[str], corpus: np.ndarray, declared: np.ndarray):
+    """Most probable language from the evidence in the last five columns of each row."""
+    def shares(column: pa.Array) -> np.ndarray:
+        out = np.tile(corpus, (len(column), 1))
+        found = column.is_valid().to_numpy(zero_copy_only=False)
+        out[found] = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(names))
+        return out
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters, text, stated, by_suffix, by_host = batch.columns[-5:]
+            # The suffix speaks by how it differs from the corpus; the host sets the prior.
+            score = (shares(text) + declared[stated.to_numpy(zero_copy_only=False)]
+                     + np.log(shares(by_suffix) / corpus) + np.log(shares(by_host)))
+            odds = np.exp(score - score.max(axis=1, keepdims=True)).sum(axis=1)
+            accepted = (letters.to_numpy(zero_copy_only=False) > 0) & (odds < 2)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-5], pa.array(names, pa.string()).take(
+                    pa.array(score.argmax(axis=1))), pa.array(1 / odds), pa.array(accepted)],
+                [*batch.schema.names[:-5], "language", "probability", "accepted"])
+
+    return fuse
 
 
 def identify(documents: DataFrame, model: LetterModel, keys: list[str]) -> DataFrame:
@@ -156,44 +183,37 @@ def identify(documents: DataFrame, model: LetterModel, keys: list[str]) -> DataF
         "declared", F.when(F.col("declared").isNotNull(),
                            F.coalesce(F.try_element_at(known, "declared"), F.lit(len(names)))))
 
-    counts = _by_language(names, F.col("best"))
-    whole = rows.agg(*counts).first()
-    total = sum(whole) + len(names)
-    corpus = [(n + 1) / total for n in whole]
-
-    # How often each language goes with a declared one: a table of languages squared.
-    pairs = {(r.declared, r.best): r["count"] for r in rows.where(
-        "declared is not null and best is not null").groupBy("declared", "best").count().collect()}
-    declared = [[np.log((pairs.get((d, b), 0) + 0.5) / (whole[b] + 0.5 * (len(names) + 1)))
-                 for b in range(len(names))] for d in range(len(names) + 1)]
-    by_declared = F.array(*[F.array(*map(F.lit, map(float, x))) for x in declared])
-
-    own = [F.col(f"n{i}") for i in range(len(names))]
-    suffixes = rows.where("suffix is not null").groupBy("suffix").agg(*counts).select(
-        "suffix", _smoothed(own, [F.lit(p) for p in corpus], PRIOR_WEIGHT).alias("by_suffix"))
-    hosts = rows.where("host is not null").groupBy("host", "domain").agg(*counts)
-    above = hosts.groupBy("domain").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(names))])
-    above = above.select(F.col("domain").alias("of"), _smoothed(
-        own, [F.lit(p) for p in corpus], PRIOR_WEIGHT).alias("by_domain"))
-    hosts = hosts.join(above, F.col("domain").eqNullSafe(F.col("of"))).select(
-        "host", F.col("domain").alias("of"), _smoothed(
-            own, [F.col("by_domain")[i] for i in range(len(names))], PRIOR_WEIGHT).alias("by_host"))
-
-    joined = rows.join(suffixes, "suffix", "left").join(
-        hosts.withColumnRenamed("host", "on_host"),
-        (F.col("host") == F.col("on_host")) & F.col("domain").eqNullSafe(F.col("of")), "left")
-    corpus = F.array(*map(F.lit, corpus))
-    score = [F.col("text_score")[i]
-             + F.coalesce(F.try_element_at(by_declared, F.col("declared") + 1)[i], F.lit(0.0))
-             # The suffix speaks by how it differs from the corpus; the host sets the prior.
-             + F.coalesce(F.log(F.col("by_suffix")[i] / corpus[i]), F.lit(0.0))
-             + F.log(F.coalesce("by_host", corpus)[i]) for i in range(len(names))]
-    joined = joined.withColumn("score", F.array(*score)).withColumn("top", F.array_max("score"))
-    odds = F.aggregate("score", F.lit(0.0), lambda a, s: a + F.exp(s - F.col("top")))
+    whole = {r.best: r["count"] for r in rows.where("best is not null").groupBy("best").count().collect()}
+    whole = np.array([whole.get(i, 0) for i in range(len(names))])
+    shares = (whole + 1) / (whole.sum() + len(names))
+    corpus = F.array(*map(F.lit, shares.tolist()))
+
+    # How often each language goes with a declared one; the last row is for none declared.
+    declared = np.full((len(names) + 2, len(names)), 0.5)
+    for r in rows.where("declared is not null and best is not null").groupBy(
+            "declared", "best").count().collect():
+        declared[r.declared, r.best] += r["count"]
+    declared = np.log(declared / (whole + 0.5 * (len(names) + 1)))
+    declared[-1] = 0
+
+    suffixes = _counted(rows.where("suffix is not null"), "suffix").select(
+        F.col("suffix").alias("on_suffix"), _smoothed(corpus).alias("by_suffix"))
+    on_host = rows.where("host is not null")
+    above = _counted(on_host, "domain").select(
+        F.col("domain").alias("above"), _smoothed(corpus).alias("by_domain"))
+    hosts = _counted(on_host, "host", "domain").join(
+        above, F.col("domain").eqNullSafe(F.col("above"))).select(
+        F.col("host").alias("on_host"), F.col("domain").alias("of"),
+        _smoothed(F.col("by_domain")).alias("by_host"))
+
+    joined = rows.join(suffixes, F.col("suffix") == F.col("on_suffix"), "left").join(
+        hosts, (F.col("host") == F.col("on_host")) & F.col("domain").eqNullSafe(F.col("of")), "left")
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
     return joined.select(
-        *keys, F.array(*map(F.lit, names))[F.array_position("score", F.col("top")).cast("int") - 1]
-        .alias("language"), (1 / odds).alias("probability"),
-        ((F.col("n_letters") > 0) & (odds < 2)).alias("accepted"))
+        *keys, "n_letters", "text_score", F.coalesce("declared", F.lit(len(names) + 1)),
+        "by_suffix", "by_host").mapInArrow(
+        _fused(names, shares, declared),
+        f"{kept}, language string, probability double, accepted boolean")
 
 
 def with_address(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

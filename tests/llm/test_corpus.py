@@ -122,6 +122,17 @@ def test_language_fuses_text_with_context(spark):
     assert language.identify(none, language.fit_letters(none), ["doc_id"]).count() == 0
 
 
+def test_rare_and_many_languages_are_found(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, words=20), "xa") for i in range(2500)] + [(9000, prose(rng, "yb"), "yb")]
+    # Further languages of one document each, of letters that no other has.
+    rows += [(9001 + i, f"{chr(0x4e00 + i) * 3} " * 30, f"z{i}") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, language string").withColumns(
+        {c: F.lit(None).cast("string") for c in ("declared", "suffix", "host", "domain")})
+    found = language.identify(docs, language.fit_letters(docs), ["doc_id"]).collect()
+    assert {(r.doc_id, r.language) for r in found} == {(i, k) for i, _, k in rows}
+
+
 def test_address_of_pages(spark):
     page = spark.createDataFrame([
         ("https://user@A.Site.example.org:80/x", '<html lang="de-AT"><style>p{}</style><b>Hi</b>'),
