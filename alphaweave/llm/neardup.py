@@ -292,10 +292,11 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (smallest id of its class), ``n_links``
-    (verified links of its text to other texts) and ``row_key``, a hash of id and text.
+    """One row per document: ``doc_id``, ``class_id`` (smallest id of its class), ``row_key``, a
+    hash of id and text, and ``label``, which names the class also where ids are missing.
 
-    Documents are in one class if a chain of links joins them. A null text counts as empty;
+    Documents are in one class if a chain of links joins them. Links are not counted: once a
+    class is joined, its other pairs are never compared. A null text counts as empty;
     empty texts are copies of each other. Rows without id belong to classes but do not name
     them. Columns besides ``doc_id`` and ``text`` play no part.
     """
@@ -331,18 +332,14 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     rest = sets.join(_split(named).select("node", "label").distinct(), "node")
     rest = _pairs_by_rare_shingles(stored(rest, "rest"), threshold)
     more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, threshold)
-    links = stored(links.union(more), "links")
-    label = connected(links)
+    label = connected(stored(links.union(more), "links"))
 
-    ends = links.select(F.col("a").alias("owner")).union(links.select("b"))
-    degree = ends.groupBy("owner").agg(F.count("*").alias("n_links"))
     found = texts.select("node", "doc_id", "owner").join(
-        label.withColumnRenamed("node", "owner"), "owner", "left").join(degree, "owner", "left")
+        label.withColumnRenamed("node", "owner"), "owner", "left")
     found = found.withColumn("label", F.coalesce("label", "owner"))
     names = found.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return found.join(names, "label").select(
-        "doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.col("node").alias("row_key"), "label")
+        "doc_id", "class_id", F.col("node").alias("row_key"), "label")
 
 
 def without_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -46,9 +46,9 @@ def packed_token_index(spark: SparkSession, folder: str,
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Class of near-duplicates and number of links of every document."""
+    """Class of near-duplicates of every document."""
     return neardup.near_duplicates(_table(spark, folder, "documents")).select(
-        "doc_id", "class_id", "n_links")
+        "doc_id", "class_id")
 
 
 def document_context(documents: DataFrame) -> DataFrame:

@@ -81,6 +81,15 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert neardup.without_near_duplicates(docs).count() == 2
 
 
+def test_near_duplicates_state_only_what_holds_for_large_groups(spark):
+    words = prose(random.Random(4)).split()
+    docs = table(spark, [(i, " ".join([*words[:i], f"edit{i}", *words[i + 1:]])) for i in range(40)])
+    found = neardup.near_duplicates(docs)
+    # No number of links: most pairs of a group are never compared.
+    assert found.columns == ["doc_id", "class_id", "row_key", "label"]
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_parity_masks_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     for size in (0, 1, 30, 3000):
