@@ -137,8 +137,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 out = []
                 for name, query in zip(np.frombuffer(query_ids.as_buffer(), np.int64),
                                        np.frombuffer(query_data.as_buffer(), np.float64).reshape(-1, width)):
-                    # One more than asked for: the query itself may be in the shard.
-                    at, score = search_shard(query, terms, low, high, k + 1)
+                    # As many more than asked for as the shard has rows of the query's own id.
+                    own = int(np.count_nonzero(names == name))
+                    at, score = search_shard(query, terms, low, high, k + own)
                     other = names[at] != name
                     at, score = at[other], score[other]
                     best = np.lexsort((names[at], -score))[:k]

@@ -225,6 +225,13 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert sorted(found) == [(k + 1, i, score[i]) for k, i in enumerate(best)]
 
 
+def test_top_k_is_full_where_the_own_id_is_repeated(spark):
+    rows = [(0, [9.0, 1.0])] * 4 + [(i, [1.0, float(i)]) for i in range(1, 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = maxscore.top_k(vectors, vectors.where("vec_id = 0")).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
+
+
 def test_toxic_severity_on_held_out_rows(spark):
     rng = random.Random(6)
     insults = ["grobian", "schnoddle", "wurzelkopp"]
