@@ -47,7 +47,8 @@ def domain_rates(documents: DataFrame, domains: list[str], targets: dict[str, fl
     ``targets`` as rates of 0 or more allow. Targets are weights; domains without one get none,
     and those no document can belong to leave their weight to the others. The total stays as
     it is, but if domains are named in ``keep``, it grows until none of them has to shrink,
-    and documents that most likely belong to them have a rate of at least 1.
+    and documents that most likely belong to them have a rate of at least 1. Domains of
+    ``keep`` without a target have their present share of the total, the others the rest.
     """
     width = len(domains)
     kept = np.array([d in keep for d in domains])
@@ -82,6 +83,8 @@ def domain_rates(documents: DataFrame, domains: list[str], targets: dict[str, fl
     weight = np.array([targets.get(d, 0.0) for d in domains]) * (now > 0)
     weight = weight / weight.sum() if weight.sum() > 0 else weight
     total = now.sum()
+    present = np.where(kept & [d not in targets for d in domains], now / max(total, 1), 0)
+    weight = weight * (1 - present.sum()) + present
     for share, tokens in zip(weight[kept], now[kept]):
         total = max(total, tokens / share) if share > 0 else total
     # Measured by the inverse of the documents' joint shares, a full step never overshoots.

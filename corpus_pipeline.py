@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from alphaweave.llm import bpe, language, mixing, neardup, personal, queries
 from alphaweave.llm.store import stored
 
-#: Domains whose documents all stay when the domains are mixed.
-PROSE = ("en", "fr", "de", "es")
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: without letters, or undecided."""
@@ -37,10 +34,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages and drop poor ones until the shares are right."""
+    """Repeat documents of scarce languages and drop poor ones until the shares are right.
+
+    Prose of every language stays, whether the language has a target or not.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rates, _ = mixing.mix(docs, queries.labelled_domains(docs, labels),
-                          queries.DOMAIN_TARGETS, keep=PROSE)
+    labelled = stored(queries.labelled_domains(docs, labels), "labelled")
+    prose = labelled.where("label <> 'poor'").select("label").distinct().collect()
+    rates, _ = mixing.mix(docs, labelled, queries.DOMAIN_TARGETS,
+                          keep=tuple(r.label for r in prose))
     return mixing.resampled(docs, rates)
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from alphaweave.llm import (classifier, language, maxscore, merkle, mixing, neardup, personal,
                             toxicity)
 from alphaweave.llm.store import stored
@@ -273,3 +274,12 @@ def test_classifier_and_mixture_meet_targets(spark):
     assert mixing.mix(docs.limit(0), labelled.limit(0), targets)[0].count() == 0
     model = classifier.fit(labelled)
     assert classifier.score(docs.select("doc_id", "text"), model).count() == 401
+
+
+def test_pipeline_keeps_prose_of_languages_without_target(spark, tmp_path):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, "xa" if i % 4 else "yb"), "en" if i % 4 else "it") for i in range(200)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "test-docs")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.mix_domains(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in out.collect()) == list(range(200))
