@@ -107,7 +107,7 @@ def _scored(model: LetterModel):
                         sums[full, k] = np.add.reduceat(each, bounds[full], dtype=np.float64)
                 # Neighbouring triples share letters: three count as one piece of evidence.
                 sums *= (np.minimum(1, MOST_LETTERS / np.maximum(letters, 1)) / 3)[:, None]
-                sums -= sums.max(axis=1, keepdims=True, initial=-np.inf) if width else 0
+                sums -= sums.max(axis=1, keepdims=True)
                 rest = [batch.column(i).slice(at, n) for i in range(1, batch.num_columns)]
                 yield pa.RecordBatch.from_arrays(
                     [*rest, pa.array(letters.astype(np.int64)), pa.FixedSizeListArray.from_arrays(
@@ -163,19 +163,19 @@ def identify(documents: DataFrame, model: LetterModel, keys: list[str]) -> DataF
 
     Adds ``language``, its ``probability`` and ``accepted``: whether the row has letters and
     one language holds over half of the probability. Null evidence says nothing: a row
-    without text is judged by the rest and not accepted. Repeated rows count each time.
+    without text is judged by the rest and not accepted. Repeated rows count each time. A model
+    without languages names none and accepts no row.
     """
     names = model.languages
-    known = F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)]) \
-        if names else F.create_map().cast("map<string,int>")
+    if not names:
+        return documents.select(*keys, F.lit(None).cast("string").alias("language"),
+                                F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
+    known = F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)])
     context = ["declared", "suffix", "host", "domain"]
     kept = documents.select("text", *keys, *context)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[1:])
     rows = stored(kept.mapInArrow(
         _scored(model), f"{schema}, n_letters long, text_score array<double>"), "language-scores")
-    if not names:
-        return rows.select(*keys, F.lit(None).cast("string").alias("language"),
-                           F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     best = F.when(F.col("n_letters") > 0, F.array_position(
         "text_score", F.array_max("text_score")) - 1).cast("int")
     rows = rows.withColumn("best", best).withColumn(

@@ -14,8 +14,13 @@ from alphaweave.llm.store import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: without letters, or undecided."""
+    """Drop documents that are in no language: without letters, or undecided.
+
+    If no document states its language, there is nothing to decide: all with letters stay.
+    """
     model = language.fit_letters(docs.select("text", F.col("lang").alias("language")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[a-zA-Z]|[^\x00-\x7F]"))
     key = F.xxhash64("doc_id", "text", "lang", "source")
     found = language.identify(
         queries.document_context(docs).withColumn("row_key", key), model, ["row_key"])

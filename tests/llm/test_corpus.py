@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from alphaweave.llm import (classifier, language, maxscore, merkle, mixing, neardup, personal,
-                            toxicity)
+                            queries, toxicity)
 from alphaweave.llm.store import stored
 
 SYLLABLES = {"xa": ["lo", "mi", "rado", "tes", "una"], "yb": ["kra", "sch", "ung", "wek", "zor"]}
@@ -283,3 +283,14 @@ def test_pipeline_keeps_prose_of_languages_without_target(spark, tmp_path):
     docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
     out = corpus_pipeline.mix_domains(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in out.collect()) == list(range(200))
+
+
+def test_texts_stay_if_no_language_is_stated(spark):
+    rows = [(0, "lorem ipsum"), (1, "12 !"), (2, None), (3, "\u4e00\u4e01")]
+    docs = spark.createDataFrame([(*r, None, "web") for r in rows],
+                                 "doc_id long, text string, lang string, source string")
+    model = language.fit_letters(docs.select("text", F.col("lang").alias("language")))
+    found = language.identify(queries.document_context(docs), model, ["doc_id"]).collect()
+    assert [(r.language, r.accepted) for r in found] == [(None, False)] * 4
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
