@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding with one encoding per distinct word of the corpus.
 
-Texts are split in blocks of documents. Each block sends its distinct pre-tokens, with
-their places in the block, to the task that owns the word; that task encodes every distinct
-word once and sends the ids back; the block then lays them out by position. A frequent word
-travels once per block, not once per occurrence, so no word is a hot key, and no text is
-shuffled.
+Texts are split in blocks of documents. Each block deals its distinct pre-tokens to shards by
+their hash; the task that owns a shard encodes every distinct word once and sends the ids
+back; the block then lays them out by position. A frequent word travels once per block, not
+once per occurrence, so no word is a hot key, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaweave.llm.pieces import PATTERN, distinct_pieces, slices
+from alphaweave.llm.pieces import PATTERN, SLICE_BYTES, distinct_pieces, slices
+from alphaweave.llm.words import running_hash, span_hashes
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: Parts of the vocabulary. A task holds the distinct words of one part at a time.
+SHARDS = 1 << 10
+#: Encoded words that a task holds at most; beyond it forgets them and starts anew.
+HELD_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,26 +54,52 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
         yield number, pa.concat_arrays(ids), pa.concat_arrays(texts)
 
 
+def _shards(words: pa.Array) -> np.ndarray:
+    """The shard of every word: a hash of its bytes."""
+    cuts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:][:len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    cuts = cuts.astype(np.int64)
+    return (span_hashes(running_hash(data), cuts[:-1], cuts[1:]) % np.uint64(SHARDS)).astype("<u2")
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit integers by byte plane: those of small values are mostly zeros and shrink well."""
+    return np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    flat = np.frombuffer(planes, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(flat.T).view("<i4").ravel()
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block, one row per shard: their sizes, and their bytes."""
     for block, _, texts in _blocks(batches):
         words = distinct_pieces(texts)[0]
-        n = len(words)
+        shards = _shards(words)
+        counts = np.bincount(shards, minlength=SHARDS)
+        dealt = words.cast(pa.binary()).take(pa.array(np.argsort(shards, kind="stable")))
+        sizes = pc.binary_length(dealt).to_numpy(zero_copy_only=False)
+        held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), words],
-            ["block", "place", "word"])
+            [pa.array(np.full(len(held), block)), pa.array(held.astype(np.int32)),
+             pa.array([_planes(part) for part in np.split(sizes, np.cumsum(counts[held])[:-1])],
+                      pa.binary()),
+             gather(dealt, np.arange(len(dealt)), counts[held])],
+            ["block", "shard", "sizes", "data"])
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's documents, the shard of each distinct word, and which word is where."""
     for block, ids, texts in _blocks(batches):
         words, places, counts = distinct_pieces(texts)
         # Frequent words come early, so the places' high bytes are mostly alike.
-        planes = np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T)
-        packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        packed = pa.compress(_planes(places), "zstd", asbytes=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block]), pa.array([len(words)]), pa.array([ids.to_pylist()],
-                                                                 pa.list_(pa.int64())),
+            [pa.array([block]), pa.array([_shards(words).tobytes()]),
+             pa.array([ids.to_pylist()], pa.list_(pa.int64())),
              pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([packed])],
-            ["block", "n_words", "doc_ids", "n_pieces", "places"])
+            ["block", "shards", "doc_ids", "n_pieces", "places"])
 
 
 def gather(values: pa.Array, places: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -102,23 +132,45 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
     def encode(batches):
         coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table.value,
                                   special_tokens={})
+        known: dict[bytes, bytes] = {}
+        current = None
         for batch in batches:
-            coded = batch.column(2).dictionary_encode()
-            ids = pa.array([np.array(coder.encode_ordinary(w), width).tobytes()
-                            for w in coded.dictionary.to_pylist()], pa.binary())
+            sizes, data = [], []
+            for shard, lengths, words in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                if shard != current or len(known) > HELD_WORDS:
+                    known, current = {}, shard
+                coded, at = [], 0
+                for length in _from_planes(lengths).tolist():
+                    word = words[at:at + length]
+                    at += length
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = np.array(
+                            coder.encode_ordinary(word.decode()), width).tobytes()
+                    coded.append(ids)
+                sizes.append(_planes(np.fromiter(map(len, coded), np.int32, len(coded))))
+                data.append(b"".join(coded))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), ids.take(coded.indices)],
-                ["block", "place", "ids"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.binary()),
+                 pa.array(data, pa.binary())], ["block", "shard", "sizes", "data"])
 
     def lay_out(block: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.sort_by("shard")
+        sizes = [_from_planes(s) for s in words["sizes"].to_pylist()]
         row = block.to_pylist()[0] if block.num_rows == 1 else None
-        if row is None or row["n_words"] != words.num_rows:
+        shards = np.frombuffer(row["shards"] if row else b"", "<u2")
+        dealt = np.bincount(shards, minlength=SHARDS)
+        if row is None or [*map(len, sizes)] != dealt[dealt > 0].tolist():
             raise ValueError("the documents changed between two scans; checkpoint them first")
-        by_place = words.sort_by("place")["ids"].combine_chunks()
-        n = sum(row["n_pieces"])
-        planes = np.frombuffer(pa.decompress(row["places"], 4 * n, "zstd"), np.uint8)
-        places = np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
-        ids = gather(by_place, places, np.array(row["n_pieces"]))
+        cuts = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+        dealt = pa.BinaryArray.from_buffers(pa.binary(), len(shards), [
+            None, pa.py_buffer(cuts), pa.py_buffer(b"".join(words["data"].to_pylist()))])
+        place = np.empty(len(shards), np.int64)
+        place[np.argsort(shards, kind="stable")] = np.arange(len(shards))
+        counts = np.array(row["n_pieces"], np.int64)
+        places = place[_from_planes(pa.decompress(
+            row["places"], 4 * int(counts.sum()), "zstd", asbytes=True))]
+        ids = gather(dealt, places, counts)
         if width != "<u4":
             wide = np.frombuffer(ids.buffers()[2], width).astype("<u4")
             ends = np.frombuffer(ids.buffers()[1], np.int32) * 2
@@ -126,11 +178,11 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
                 pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(wide)])
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": ids})
 
-    # Sorted, the rows of a word lie together, and a batch encodes it once.
-    words = (docs.mapInArrow(_words, "block long, place int, word string")
-             .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode, "block long, place int, ids binary"))
-    positions = docs.mapInArrow(_positions, "block long, n_words long, doc_ids array<long>, "
+    # The blocks' rows of a shard follow each other, so that one dictionary serves them all.
+    words = (docs.mapInArrow(_words, "block long, shard int, sizes binary, data binary")
+             .repartition("shard").sortWithinPartitions("shard")
+             .mapInArrow(encode, "block long, shard int, sizes binary, data binary"))
+    positions = docs.mapInArrow(_positions, "block long, shards binary, doc_ids array<long>, "
                                             "n_pieces array<long>, places binary")
     return positions.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         lay_out, "doc_id long, ids binary")
@@ -151,7 +203,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             tokens[rank] = token
         tokens = pa.array(tokens, pa.binary())
         for batch in batches:
-            for lot in slices(batch.column(at), BLOCK_BYTES):
+            for lot in slices(batch.column(at), SLICE_BYTES):
                 start = (lot.offset - batch.column(at).offset)
                 rows = batch.slice(start, len(lot))
                 ids = np.frombuffer(b"".join(lot.to_pylist()), "<u4").astype(np.int64)

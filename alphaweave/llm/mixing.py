@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaweave.llm import classifier
-from alphaweave.llm.store import row_key, stored
+from alphaweave.llm.store import row_key, spare_name, stored
 
 #: Stop once a step lowers the squared distance by less than this share of its first value.
 LEAST_GAIN = 1e-4
@@ -146,9 +146,10 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float],
 def resampled(documents: DataFrame, mixture: DataFrame) -> DataFrame:
     """Repeat or drop the rows of ``documents`` as the ``copies`` of their ``mixture`` say."""
     own = [F.col(f"`{c}`") for c in documents.columns]
-    changed = stored(mixture.where("copies <> 1").select("row_key", "copies").dropDuplicates(
-        ["row_key"]), "copies")
-    rows = documents.select(*own, row_key().alias("row_key")).join(changed, "row_key", "left")
-    times = F.coalesce("copies", F.lit(1))
+    key, copies = spare_name(documents, "row_key"), spare_name(documents, "copies")
+    changed = stored(mixture.where("copies <> 1").select(
+        F.col("row_key").alias(key), F.col("copies").alias(copies)).dropDuplicates([key]), "copies")
+    rows = documents.select(*own, row_key().alias(key)).join(changed, key, "left")
+    times = F.coalesce(copies, F.lit(1))
     return rows.where(times > 0).select(
-        *own, F.explode(F.sequence(F.lit(1), times)).alias("copy")).select(*own)
+        *own, F.explode(F.sequence(F.lit(1), times)).alias(copies)).select(*own)

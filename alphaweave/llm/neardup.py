@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaweave.llm.store import row_key, stored
+from alphaweave.llm.store import row_key, spare_name, stored
 from alphaweave.llm.words import Words, mix, words_of
 
 SHINGLE_WORDS = 5
@@ -351,14 +351,15 @@ def without_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD)
     classes = stored(near_duplicates(documents, threshold), "classes")
     kept = classes.groupBy("label").agg(first.alias("row_key")).select("row_key")
     times = classes.groupBy("row_key").agg(F.count("*").alias("times"))
-    kept = stored(kept.join(times, "row_key"), "kept")
+    key = spare_name(documents, "row_key")
+    kept = stored(kept.join(times, "row_key").withColumnRenamed("row_key", key), "kept")
     own = [F.col(f"`{c}`") for c in documents.columns]
-    rows = documents.select(*own, row_key().alias("row_key"))
-    single = rows.join(kept.where("times = 1"), "row_key", "left_semi").select(*own)
+    rows = documents.select(*own, row_key().alias(key))
+    single = rows.join(kept.where("times = 1").select(key), key, "left_semi").select(*own)
     if not kept.where("times > 1").take(1):
         return single
-    repeated = rows.join(kept.where("times > 1"), "row_key", "left_semi")
-    return single.union(repeated.dropDuplicates(["row_key"]).select(*own))
+    repeated = rows.join(kept.where("times > 1").select(key), key, "left_semi")
+    return single.union(repeated.dropDuplicates([key]).select(*own))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

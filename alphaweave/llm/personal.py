@@ -1,7 +1,8 @@
 """Personal data in whole texts: known forms, and identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form.
-They seed a bootstrap: the words around them are patterns, and a pattern that nearly always
+They seed a bootstrap, together with long hexadecimal words, which may be secret keys but also
+harmless checksums: the words around them are patterns, and a pattern that nearly always
 surrounds identifiers of one kind is confident. It accepts the other number-like words in its
 context, whose own contexts count from then on, until no new word is accepted. What confident
 patterns surround is personal data too, whatever its form.
@@ -17,9 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaweave.llm.store import row_key, stored
+from alphaweave.llm.store import row_key, spare_name, stored
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds whose form alone gives them away.
+FORMS = ("email", "ip", "card", "phone")
+#: All kinds; a secret is reported only where its context shows it.
+KINDS = (*FORMS, "secret")
+SECRET = KINDS.index("secret")
 
 #: A seed pattern needs this many distinct identifiers before it can find others.
 LEAST_SUPPORT = 5
@@ -36,6 +41,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 #: Words that may be identifiers of unknown form.
 _WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+#: Hexadecimal words of 32 and more digits, figures and letters both among them.
+_HEX = re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{32,}+(?![0-9A-Za-z])")
 _EDGES = ".,;:!?()[]{}<>\"'|*"
 
 
@@ -59,7 +66,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def known_forms(text: str) -> list[tuple[int, int, int]]:
-    """Kind (place in ``KINDS``), start and end of all identifiers of known form, by kind."""
+    """Kind (place in ``FORMS``), start and end of all identifiers of known form, by kind."""
     if not _ANY.search(text):
         return []
     found = [(0, a, b) for a, b in _emails(text)]
@@ -77,19 +84,31 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _words_beside(text: str, at: int, before: bool) -> list[str]:
+    """The two whole words before or after a place, or as many as there are."""
+    width = 80
+    while True:
+        part = text[max(0, at - width):at] if before else text[at:at + width]
+        words = part.lower().split()
+        # The word furthest away may be cut, unless the text ends there.
+        if len(words) > 2 or width >= (at if before else len(text) - at):
+            return words[-2:] if before else words[:2]
+        width *= 2
+
+
 def _context(text: str, start: int, end: int) -> list[int]:
     """Hashes of the two words before and of the two words after a span, if there are two."""
     out = []
-    before = text[max(0, start - 80):start].lower().split()[-2:]
-    after = text[end:end + 80].lower().split()[:2]
-    for side, words in (("<", before), (">", after)):
+    for side, words in (("<", _words_beside(text, start, True)),
+                        (">", _words_beside(text, end, False))):
         if len(words) == 2:
             out.append(xxhash.xxh3_64_intdigest(side + " ".join(words)) - (1 << 63))
     return out
 
 
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Known identifiers and other words with three digits or an at sign, with contexts."""
+    """Known identifiers, long hexadecimal words and other words with three digits or an at
+    sign, with their contexts."""
     spans = list(known)
     if _ANY.search(text):
         taken = sorted((a, b) for _, a, b in known)
@@ -101,7 +120,10 @@ def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             while i < len(taken) and taken[i][1] <= start:
                 i += 1
             clear = i == len(taken) or taken[i][0] >= end
-            if clear and ("@" in word or sum(map(len, _DIGITS.findall(word))) >= 3):
+            secret = _HEX.search(word) if clear and len(word) >= 32 else None
+            if secret:
+                spans.append((SECRET, start + secret.start(), start + secret.end()))
+            elif clear and ("@" in word or sum(map(len, _DIGITS.findall(word))) >= 3):
                 spans.append((-1, start, end))
     return [{"kind": k, "start": a, "end": b, "patterns": _context(text, a, b),
              "instance": xxhash.xxh3_64_intdigest(text[a:b].lower()) - (1 << 63)}
@@ -139,7 +161,8 @@ def _scanned(documents: DataFrame) -> DataFrame:
 def _learned(mentions: DataFrame) -> DataFrame:
     """Confident patterns: ``pattern``, ``kind`` and ``confidence``.
 
-    ``mentions`` has kind (-1: unknown), patterns and instance. A pattern's confidence in a
+    ``mentions`` has kind (-1: unknown), patterns and instance; long hexadecimal words have the
+    kind of secrets. A pattern's confidence in a
     kind is the mean of its distinct instances' confidences (one doubtful instance is added).
     An unseen instance has none until confident patterns accept it, so that no pattern gains
     from words it has only suspected; it is then as sure as these patterns together: 1 minus
@@ -170,7 +193,8 @@ def _found_by_context(scanned: DataFrame) -> DataFrame:
     """Spans of unseen identifiers: ``key`` and ``found``."""
     each = scanned.select("key", F.inline("mentions"))
     patterns = _learned(each)
-    rows = each.where("kind < 0").select("key", "start", "end", F.explode("patterns").alias("pattern"))
+    rows = each.where((F.col("kind") < 0) | (F.col("kind") == SECRET)).select(
+        "key", "start", "end", F.explode("patterns").alias("pattern"))
     # A span takes the kind of its surest pattern.
     best = rows.join(patterns, "pattern").groupBy("key", "start", "end").agg(
         F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
@@ -198,8 +222,9 @@ def redact(documents: DataFrame) -> DataFrame:
     scanned = _scanned(documents)
     spans = scanned.join(_found_by_context(scanned), "key", "left").select("key", F.concat(
         "known", F.coalesce("found", F.array().cast(f"array<{_SPAN}>"))).alias("spans"))
-    spans = stored(spans.where(F.size("spans") > 0).dropDuplicates(["key"])
-                   .withColumnRenamed("key", "span_key"), "spans")
+    key, found = spare_name(documents, "span_key"), spare_name(documents, "spans")
+    spans = stored(spans.where(F.size("spans") > 0).dropDuplicates(["key"]).select(
+        F.col("key").alias(key), F.col("spans").alias(found)), "spans")
     place = documents.columns.index("text")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,5 +243,5 @@ def redact(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
     own = [F.col(f"`{c}`") for c in documents.columns]
-    return documents.select(*own, row_key().alias("span_key")).join(
-        spans, "span_key", "left").select(*own, "spans").mapInArrow(replace, documents.schema)
+    return documents.select(*own, row_key().alias(key)).join(
+        spans, key, "left").select(*own, found).mapInArrow(replace, documents.schema)

@@ -25,12 +25,13 @@ SLICE_BYTES = 2 << 20
 def _classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or other."""
     table = np.zeros(0x110000, np.uint8)
-    points = [*range(0xD800), *range(0xE000, 0x110000)]
-    text = "".join(map(chr, points))
-    at = np.array(points)
-    for kind, name in ((LETTER, "L"), (NUMBER, "N"), (SPACE, "White_Space")):
-        for run in regex.finditer(rf"\p{{{name}}}+", text):
-            table[at[run.start():run.end()]] = kind
+    # One plane at a time, so that a worker never holds all code points as a list.
+    for first in range(0, len(table), 0x10000):
+        text = "".join("\0" if 0xD800 <= c < 0xE000 else chr(c)
+                       for c in range(first, first + 0x10000))
+        for kind, name in ((LETTER, "L"), (NUMBER, "N"), (SPACE, "White_Space")):
+            for run in regex.finditer(rf"\p{{{name}}}+", text):
+                table[first + run.start():first + run.end()] = kind
     return table
 
 

@@ -86,9 +86,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
             ":", names[s["kind"]], s["start"], s["end"])), ",")
 
-    return rows.select("doc_id", *[
-        F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(personal.KINDS)],
+    def number(place: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == place)).cast("long")
+
+    return rows.select(
+        "doc_id", *[number(i).alias(f"n_{kind}") for i, kind in enumerate(personal.FORMS)],
         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
         listed(F.concat("known", "found")).alias("spans"),
         F.size("found").cast("long").alias("n_found"))

@@ -131,7 +131,10 @@ def grades_of(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, width: i
 
 
 def fit(labelled: DataFrame, levels: int = 3) -> SeverityModel:
-    """Train on ``labelled`` (``label``: 0 or 1, ``text``), which the caller has bounded."""
+    """Train on ``labelled`` (``label``: 0 or 1, ``text``), which the caller has bounded.
+
+    Without toxic rows to learn from, the model gives every text severity and grade 0.
+    """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -150,6 +153,8 @@ def fit(labelled: DataFrame, levels: int = 3) -> SeverityModel:
     found = found.mapInArrow(features, "label long, buckets binary").toArrow().sort_by(
         [("label", "ascending"), ("buckets", "ascending")])
     toxic = found["label"].to_numpy().astype(np.int64)
+    if not toxic.any():
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
     each = [np.frombuffer(x.as_buffer(), np.uint32) for x in found["buckets"]]
     rows = np.repeat(np.arange(len(each)), [len(x) for x in each])
     buckets, columns = np.unique(np.concatenate([*each, np.zeros(0, np.uint32)]), return_inverse=True)

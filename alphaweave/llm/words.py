@@ -51,36 +51,40 @@ def _is_word() -> np.ndarray:
     return table
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-        np.cumprod(out, out=out)
-    return out
+#: Entries of the tables of powers; a power is the product of one from each table.
+_SPAN = 1 << 16
 
 
-_held: list[np.ndarray] = []
+@cache
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to _SPAN - 1 of ``base``, and of ``base`` to the power of _SPAN."""
+    tables = []
+    for step in (base, pow(base, _SPAN, 1 << 64)):
+        table = np.full(_SPAN, step, np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table))
+    return tables[0], tables[1]
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse, kept for the next texts."""
-    if not _held or len(_held[0]) < n:
-        _held[:] = [_powers(_BASE, n), _powers(_INVERSE, n)]
-    return _held
+def _power(base: np.uint64, exponents: np.ndarray) -> np.ndarray:
+    low, high = _powers(int(base))
+    return low[exponents & (_SPAN - 1)] * high[exponents >> 16]
 
 
 def running_hash(values: np.ndarray) -> np.ndarray:
     """Polynomial hash of ``values`` up to each place; differences give the hash of any span."""
-    up = _power_tables(max(len(values), 1 << 21))[0]
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values + np.uint64(1)) * up[:len(values)], out=total[1:])
-    return total
+    low, high = _powers(int(_BASE))
+    for k, at in enumerate(range(0, len(values), _SPAN)):
+        part = values[at:at + _SPAN]
+        np.multiply((part + np.uint64(1)) * high[k], low[:len(part)],
+                    out=total[at + 1:at + 1 + len(part)])
+    return np.cumsum(total, out=total)
 
 
 def span_hashes(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the spans from ``begin`` to ``end``; equal content gives equal hashes."""
-    down = _power_tables(max(len(total), 1 << 21))[1]
-    return mix((total[end] - total[begin]) * down[begin])
+    return mix((total[end] - total[begin]) * _power(_INVERSE, begin))
 
 
 def words_of(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
