@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaweave.llm import bpe, language, mixing, neardup, personal, queries
-from alphaweave.llm.store import stored
+from alphaweave.llm.store import spare_name, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,11 +21,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language.fit_letters(docs.select("text", F.col("lang").alias("language")))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"[a-zA-Z]|[^\x00-\x7F]"))
-    key = F.xxhash64("doc_id", "text", "lang", "source")
-    found = language.identify(
-        queries.document_context(docs).withColumn("row_key", key), model, ["row_key"])
-    rejected = stored(found.where("not accepted").select("row_key").distinct(), "rejected")
-    return docs.withColumn("row_key", key).join(rejected, "row_key", "left_anti").drop("row_key")
+    key, name = F.xxhash64("doc_id", "text", "lang", "source"), spare_name(docs, "row_key")
+    found = language.identify(queries.document_context(docs).withColumn(name, key), model, [name])
+    rejected = stored(found.where("not accepted").select(name).distinct(), "rejected")
+    return docs.withColumn(name, key).join(rejected, name, "left_anti").drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
