@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaweave.llm.pieces import PATTERN, SLICE_BYTES, distinct_pieces, slices
+from alphaweave.llm.pieces import PATTERN, SLICE_BYTES, distinct_pieces, slices, tidy
 from alphaweave.llm.words import running_hash, span_hashes
 
 BLOCK_BYTES = 8 << 20
@@ -72,6 +72,7 @@ def _from_planes(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(flat.T).view("<i4").ravel()
 
 
+@tidy
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each block, one row per shard: their sizes, and their bytes."""
     for block, _, texts in _blocks(batches):
@@ -89,6 +90,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["block", "shard", "sizes", "data"])
 
 
+@tidy
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's documents, the shard of each distinct word, and which word is where."""
     for block, ids, texts in _blocks(batches):
@@ -129,6 +131,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int],
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"),
                             F.col(text_col).alias("text"))
 
+    @tidy
     def encode(batches):
         coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table.value,
                                   special_tokens={})
@@ -197,6 +200,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     at = encoded.columns.index("ids")
 
+    @tidy
     def decode(batches):
         tokens = [b""] * (max(table.value.values(), default=-1) + 1)
         for token, rank in table.value.items():

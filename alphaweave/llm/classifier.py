@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alphaweave.llm.pieces import tidy
 from alphaweave.llm.words import Words, mix, words_of
 
 #: Labelled rows to train on at most; a larger sample changes held-out accuracy little.
@@ -135,6 +136,7 @@ def score(documents: DataFrame, model: TextModel, text: str = "text") -> DataFra
     place = documents.columns.index(text)
     keep = [i for i in range(len(documents.columns)) if i != place]
 
+    @tidy
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(model.classes)
         by_class = [np.ascontiguousarray(model.weights[:, k]) for k in range(width)]

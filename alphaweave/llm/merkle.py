@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaweave.llm.pieces import slices
+from alphaweave.llm.pieces import slices, tidy
 from alphaweave.llm.words import mix, running_hash, span_hashes, words_of
 
 _ALPHABET = np.frombuffer(
@@ -129,98 +129,30 @@ def _alike(a: tuple, b: tuple) -> np.ndarray:
     return np.where(same, 1.0, 2 * both / np.maximum(total, 1))
 
 
-def in_order(documents: DataFrame) -> DataFrame:
-    """Deal ``doc_id`` and ``text`` into sorted partitions, each with a look ahead.
+def compare_versions(rows: DataFrame, versions: tuple[str, ...]) -> DataFrame:
+    """Fingerprint ``text`` and other versions of it, and say how alike they are.
 
-    Partition after partition the rows ascend by ``doc_id`` (null first), then text. The
-    first rows of the next partition follow with ``ahead`` = 1; the last partition is
-    followed by the first. Each text is shuffled once.
+    Adds ``fingerprint`` and, for each column named in ``versions``, its fingerprint
+    ``<version>_fingerprint`` and its likeness ``near_<version>`` to ``text``, from 0 to 1. The
+    texts themselves are left out, all other columns kept. A null text counts as empty.
     """
-    spark = documents.sparkSession
-    docs = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("order_id"),
-        F.coalesce("text", F.lit("")).alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.unique(docs.approxQuantile("order_id", [i / parts for i in range(1, parts)], 0.1 / parts)
-                      or [0]).astype(np.int64)
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least: dict[int, int] = {}
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            part = np.searchsorted(edges, ids, side="right")
-            for p in np.unique(part):
-                low = int(ids[part == p].min())
-                least[int(p)] = min(low, least.get(int(p), low))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(least), pa.int64()), pa.array(list(least.values()), pa.int64())],
-            ["part", "id"])
-
-    # One row per partition.
-    first = sorted(docs.select("order_id").mapInArrow(firsts, "part long, id long").groupBy(
-        "part").agg(F.min("id")).collect())
-    before = {i: first[k - 1][0] for k, (_, i) in enumerate(first)}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = np.array(sorted(before), np.int64)
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            part = np.searchsorted(edges, ids, side="right").astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(np.zeros(len(ids), np.int32)), *batch.columns], names)
-            lead = np.flatnonzero(np.isin(ids, leaders))
-            if len(lead):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([before[int(i)] for i in ids[lead]], pa.int32()),
-                     pa.array(np.ones(len(lead), np.int32)),
-                     *[c.take(pa.array(lead)) for c in batch.columns]], names)
-
-    names = ["part", "ahead", "order_id", "text"]
-    return docs.mapInArrow(deal, "part int, ahead int, order_id long, text string").repartitionById(
-        len(edges) + 1, F.col("part")).sortWithinPartitions("ahead", "order_id", "text")
-
+    texts = ("text", *versions)
+    keep = [c for c in rows.columns if c not in texts]
+    added = ["fingerprint", *(name for v in versions for name in (f"{v}_fingerprint", f"near_{v}"))]
 
-def compare_with_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprint every text, its edited form and their likeness.
-
-    The edited text has its last half (``floor(n / 2)`` of ``n`` code points) replaced by as
-    many from the beginning of the next document in order of ``doc_id``, or all it has; the
-    last document is followed by the first. Returns ``doc_id``, ``n_chars``, ``edited``
-    (text), ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    @tidy
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch.select(["ahead", "order_id", "text"])])
             at = 0
-            for part in slices(batch.column(3), 4 << 20):
-                lot = rows.slice(at, len(part))
+            for part in slices(batch.column(0)):
+                lot = batch.slice(at, len(part))
                 at += len(part)
-                lot = lot if held is None else pa.concat_tables([held, lot])
-                held = lot.slice(len(lot) - 1)
-                own = int(pc.sum(pc.equal(lot["ahead"].slice(0, len(lot) - 1), 0)).as_py() or 0)
-                if own:
-                    yield compare(lot["order_id"].slice(0, own),
-                                  lot["text"].slice(0, own + 1).combine_chunks())
-
-    def compare(ids: pa.ChunkedArray, texts: pa.Array) -> pa.RecordBatch:
-        values = texts.to_pylist()
-        halves = [len(x) // 2 for x in values]
-        edited = pa.array([x[:len(x) - h] + y[:h] for x, y, h in zip(values, values[1:], halves)],
-                          pa.string())
-        marks, changed_marks = fingerprints(texts), fingerprints(edited)
-        split = marks[2][:1].sum(), len(marks[1]) - marks[2][-1:].sum()
-        own = (marks[0].slice(0, len(edited)), marks[1][:split[1]])
-        following = (marks[0].slice(1), marks[1][split[0]:] - (1 << 24))
-        ids = ids.combine_chunks()
-        return pa.RecordBatch.from_arrays(
-            [pc.if_else(pc.equal(ids, -(1 << 63)), pa.scalar(None, pa.int64()), ids),
-             pa.array([len(x) for x in values[:-1]], pa.int64()), edited, own[0],
-             changed_marks[0], pa.array(_alike(own, changed_marks)),
-             pa.array(_alike(own, following))],
-            ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited",
-             "near_next"])
-
-    return in_order(documents).mapInArrow(
-        run, "doc_id long, n_chars long, edited string, fingerprint string, "
-             "edited_fingerprint string, near_edited double, near_next double")
+                own, *others = (fingerprints(lot.column(i)) for i in range(len(texts)))
+                found = [column for other in others
+                         for column in (other[0], pa.array(_alike(own, other)))]
+                yield pa.RecordBatch.from_arrays(
+                    [*lot.columns[len(texts):], own[0], *found], [*keep, *added])
+
+    schema = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
+    schema += [f"`{c}` {'double' if c.startswith('near_') else 'string'}" for c in added]
+    return rows.select(*texts, *(F.col(f"`{c}`") for c in keep)).mapInArrow(compare, ", ".join(schema))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alphaweave.llm.pieces import tidy
 from alphaweave.llm.store import row_key, spare_name, stored
 from alphaweave.llm.words import Words, mix, words_of
 
@@ -125,6 +126,7 @@ def bands_of(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return key.view(np.int64)
 
 
+@tidy
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key of the word sequence and band keys of each text."""
     for batch in batches:
@@ -152,6 +154,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += n
 
 
+@tidy
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
@@ -167,6 +170,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(threshold: float):
+    @tidy
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column(2), batch.column(3)
@@ -246,6 +250,7 @@ def _pairs_by_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
 
     mask_columns = [f"mask_{k}" for k in range(MASK_WORDS)]
 
+    @tidy
     def rarest(batches):
         for batch in batches:
             taken, held, masks = [np.zeros(0, np.uint32)], [], []

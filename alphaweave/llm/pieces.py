@@ -6,8 +6,8 @@ same bytes, with the piece starts as offsets, holds them without copying any tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,19 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def tidy(work: Callable) -> Callable:
+    """Give the memory of a function over record batches back to the system at its end.
+
+    Python workers outlive their tasks and would otherwise keep what the largest batch took.
+    """
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a text array into runs of rows of about ``limit`` bytes; a longer text stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False),

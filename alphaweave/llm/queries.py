@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaweave.llm import (bpe, classifier, language, maxscore, merkle, mixing, neardup,
-                            packing, personal, toxicity)
+from alphaweave.llm import (align, bpe, classifier, language, licenses, maxscore, mixing,
+                            neardup, packing, personal, toxicity)
 from alphaweave.session import scratch_path
 
 
@@ -96,13 +96,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.size("found").cast("long").alias("n_found"))
 
 
-def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and how alike they are."""
-    rows = merkle.compare_with_edits(_table(spark, folder, "documents"))
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 #: Wanted share of the tokens of each domain: prose by language, and text of poor quality.
 DOMAIN_TARGETS = {"en": 0.5, "fr": 0.16, "de": 0.16, "es": 0.14, "poor": 0.04}
 
@@ -155,3 +148,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return maxscore.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_file: str | None = None,
+                    piece_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary meet in every document."""
+    with open(tokenizer_file or _tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as config, \
+            open(piece_file or _tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        return align.alignment_digests(_table(spark, folder, "documents"), config.read(), model.read())
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or grants."""
+    return licenses.license_labels(_table(spark, folder, "documents"))

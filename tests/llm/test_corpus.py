@@ -190,23 +190,22 @@ def test_accepted_words_lead_on_to_further_contexts(spark):
 
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(8)
-    texts = ["\n".join(prose(rng, words=30) for _ in range(rng.randint(1, 9))) for _ in range(20)]
-    texts += ["", None, "é", texts[0]]
-    docs = table(spark, [(3 * i, t) for i, t in enumerate(texts)])
-    got = {r.doc_id: r for r in merkle.compare_with_edits(docs).collect()}
-    plain = [t or "" for t in texts]
-    for i, text in enumerate(plain):
-        row, after = got[3 * i], plain[(i + 1) % len(plain)]
-        assert row.edited == text[:len(text) - len(text) // 2] + after[:len(text) // 2]
+    texts = ["\n".join(prose(rng, words=30) for _ in range(rng.randint(4, 9))) for _ in range(20)]
+    edited = [t[:len(t) // 2] + prose(rng, words=len(t) // 14) for t in texts]
+    rows = [*zip(range(20), texts, edited), (20, "", ""), (21, None, "x"), (22, texts[0], texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string")
+    got = {r.doc_id: r for r in merkle.compare_versions(docs, ("edited",)).collect()}
+    for row in got.values():
         assert row.near_edited == pytest.approx(
             merkle.likeness(row.fingerprint, row.edited_fingerprint))
-        if len(text) > 100:
-            assert row.near_edited > 0.2 > row.near_next or text == after
-    assert got[0].fingerprint == got[3 * 23].fingerprint
+    assert all(0.2 < got[i].near_edited < 0.8 for i in range(20))
+    assert [got[i].near_edited for i in (20, 21, 22)] == [1, 0, 1]
+    assert got[0].fingerprint == got[22].fingerprint and got[20].fingerprint == merkle.fingerprints(
+        pa.array([""]))[0][0].as_py()
     lines = texts[0].split("\n") + ["last line here"]
     edited = merkle.fingerprints(pa.array(["\n".join(lines)] + ["\n".join(lines[:-1] + ["new"])]))[0]
     assert len(merkle.changed(*edited.to_pylist())) == 1
-    assert merkle.compare_with_edits(docs.limit(0)).count() == 0
+    assert merkle.compare_versions(docs.limit(0), ("edited",)).count() == 0
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
