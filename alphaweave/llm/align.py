@@ -11,8 +11,11 @@ matrices and never listed, as a group can be as long as its text.
 from __future__ import annotations
 
 import hashlib
+import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from alphaweave.llm.bpe import gather
-from alphaweave.llm.pieces import slices, tidy
+from alphaweave.llm.pieces import distinct_pieces, slices, tidy
 from alphaweave.llm.store import stored
 from alphaweave.llm.words import sum_by_text
 
 #: Bytes of text whose matrices a task holds at a time; a longer text stays whole.
 LOT_BYTES = 1 << 19
+#: Encoded words that a worker keeps for the next texts at most.
+HELD_WORDS = 200_000
 
 
 class Rows(NamedTuple):
@@ -79,6 +84,7 @@ class Coders(NamedTuple):
     first_bytes: pa.Array
     second_bytes: pa.Array
     names: pa.Array
+    words: dict[str, bytes]    #: ids of words that the first tokenizer has encoded
 
 
 def _plain_bytes() -> dict[str, int]:
@@ -92,6 +98,8 @@ def _plain_bytes() -> dict[str, int]:
 @cache
 def coders(tokenizer_json: str, piece_model: bytes) -> Coders:
     """Tokenizers of a worker process."""
+    # Each task has one core and would gain nothing from threads.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     first = Tokenizer.from_str(tokenizer_json)
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -104,7 +112,7 @@ def coders(tokenizer_json: str, piece_model: bytes) -> Coders:
                     for i, piece in enumerate(map(second.id_to_piece, range(second_size)))]
     names = [f"{i}{mark}".encode() for size, marks in ((first_size, ",|"), (second_size, ",;"))
              for i in range(size) for mark in marks]
-    return Coders(first, second, *(pa.array(x, pa.binary()) for x in (first_bytes, second_bytes, names)))
+    return Coders(first, second, *(pa.array(x, pa.binary()) for x in (first_bytes, second_bytes, names)), {})
 
 
 class Alignment(NamedTuple):
@@ -139,19 +147,32 @@ class Alignment(NamedTuple):
         return sum_by_text(found.values, np.diff(found.starts))
 
 
+def _encoded_by_word(texts: list[str], tools: Coders) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the first tokenizer and their number by text; a word is encoded once."""
+    words, places, counts = distinct_pieces(pa.array(texts, pa.string()))
+    words = words.to_pylist()
+    if len(tools.words) + len(words) > HELD_WORDS:
+        tools.words.clear()
+    new = [w for w in words if w not in tools.words]
+    for word, found in zip(new, tools.first.encode_batch_fast(new, add_special_tokens=False)):
+        tools.words[word] = array("I", found.ids).tobytes()
+    ids = gather(pa.array([tools.words[w] for w in words], pa.binary()), places, counts)
+    return (np.frombuffer(ids.buffers()[2], "<u4").astype(np.int64),
+            pc.binary_length(ids).to_numpy().astype(np.int64) // 4)
+
+
 def align(texts: pa.Array, tools: Coders) -> Alignment:
     """Encode the texts with both tokenizers, without special tokens and with a blank before
     each text. Null and empty texts have no tokens, nor has a text whose bytes the tokens of
     either tokenizer do not give back."""
     texts = [t or "" for t in texts.to_pylist()]
-    found = [[e.ids for e in tools.first.encode_batch_fast(
-                 [f" {t}" if t else "" for t in texts], add_special_tokens=False)],
-             tools.second.encode(texts, num_threads=1)]
+    pieces = tools.second.encode(texts, num_threads=1)
+    counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    found = [_encoded_by_word([f" {t}" if t else "" for t in texts], tools),
+             (np.fromiter(chain.from_iterable(pieces), np.int64, int(counts.sum())), counts)]
     whole = np.array([t != "" for t in texts], bool)
     lists = []
-    for ids, table in zip(found, (tools.first_bytes, tools.second_bytes)):
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for row in ids for i in row), np.int64, int(counts.sum()))
+    for (flat, counts), table in zip(found, (tools.first_bytes, tools.second_bytes)):
         whole &= [data == f" {t}".encode() for data, t in
                   zip(gather(table, flat, counts).to_pylist(), texts)]
         lists.append((flat, counts, table))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaweave.llm import classifier
+from alphaweave.llm.keysets import marked
 from alphaweave.llm.store import row_key, spare_name, stored
 
 #: Stop once a step lowers the squared distance by less than this share of its first value.
@@ -149,7 +150,9 @@ def resampled(documents: DataFrame, mixture: DataFrame) -> DataFrame:
     key, copies = spare_name(documents, "row_key"), spare_name(documents, "copies")
     changed = stored(mixture.where("copies <> 1").select(
         F.col("row_key").alias(key), F.col("copies").alias(copies)).dropDuplicates([key]), "copies")
-    rows = documents.select(*own, row_key().alias(key)).join(changed, key, "left")
+    # Most rows are taken once: only the others take part in the join.
+    rows, may_change = marked(documents.select(*own, row_key().alias(key)), key, changed.select(key))
     times = F.coalesce(copies, F.lit(1))
-    return rows.where(times > 0).select(
-        *own, F.explode(F.sequence(F.lit(1), times)).alias(copies)).select(*own)
+    return rows.where(~F.col(may_change)).select(*own).union(
+        rows.where(may_change).join(changed, key, "left").where(times > 0).select(
+            *own, F.explode(F.sequence(F.lit(1), times)).alias(copies)).select(*own))

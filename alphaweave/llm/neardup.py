@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alphaweave.llm.keysets import key_bits, marked, may_hold
 from alphaweave.llm.pieces import tidy
 from alphaweave.llm.store import row_key, spare_name, stored
 from alphaweave.llm.words import Words, mix, words_of
@@ -126,47 +127,60 @@ def bands_of(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _names(words: Words) -> np.ndarray:
+    """Name of each text's word sequence: equal sequences have equal names."""
+    ends = np.cumsum(words.counts)
+    names = np.empty(len(ends), np.uint64)
+    for i, (a, b) in enumerate(zip(ends - words.counts, ends)):
+        # Texts without words are alike only if they are equal.
+        part = words.hash[a:b] if b > a else words.data[words.text_ends[i]:words.text_ends[i + 1]]
+        names[i] = xxhash.xxh3_64_intdigest(part.tobytes())
+    return names.view(np.int64)
+
+
 @tidy
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key of the word sequence and band keys of each text."""
+    """Name of the word sequence and band keys of each text."""
     for batch in batches:
         at = 0
         for words in words_of(batch.column(1)):
             n = len(words.counts)
-            ends = np.cumsum(words.counts)
-            keys = np.empty((n, 2), np.uint64)
-            for i, (a, b) in enumerate(zip(ends - words.counts, ends)):
-                # Texts without words are alike only if they are equal.
-                part = words.hash[a:b] if b > a else words.data[words.text_ends[i]:
-                                                                words.text_ends[i + 1]]
-                both = xxhash.xxh3_128_intdigest(part.tobytes())
-                keys[i] = both >> 64, both & 0xFFFFFFFFFFFFFFFF
             elements, weights, sizes = weighted(*shingles(words))
             bands = bands_of(prob_min_hash(elements, weights, sizes, BANDS * ROWS))
             held = np.where(sizes > 0, bands.shape[1], 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(at, n), batch.column(2).slice(at, n),
-                 pa.array(keys[:, 0].astype(np.int64)),
-                 pa.array(keys[:, 1].astype(np.int64)),
+                 pa.array(_names(words)),
                  pa.ListArray.from_arrays(np.append(0, np.cumsum(held)).astype(np.int32),
                                           bands[sizes > 0].ravel())],
-                ["node", "doc_id", "key_a", "key_b", "bands"])
+                ["node", "doc_id", "owner", "bands"])
             at += n
 
 
-@tidy
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = 0
-        for words in words_of(batch.column(1)):
-            elements, _, sizes = weighted(*shingles(words))
-            cuts = np.append(0, np.cumsum(4 * sizes)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(sizes)), pa.BinaryArray.from_buffers(
-                    pa.binary(), len(sizes),
-                    [None, pa.py_buffer(cuts), pa.py_buffer(elements.tobytes())])],
-                ["node", "elements"])
-            at += len(sizes)
+def _sets(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shingle set of every word sequence named in ``members``: ``node`` and ``elements``."""
+    table = key_bits(members)
+
+    @tidy
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for words in words_of(batch.column(0)):
+                names = _names(words)
+                # Of equal texts in a task one set is enough.
+                fresh = may_hold(table.value, names)
+                for i in np.flatnonzero(fresh):
+                    fresh[i] = names[i] not in seen
+                    seen.add(names[i])
+                elements, _, sizes = weighted(*shingles(words))
+                cuts = np.append(0, np.cumsum(4 * sizes)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [
+                        None, pa.py_buffer(cuts), pa.py_buffer(elements.tobytes())])],
+                    ["node", "elements"]).filter(pa.array(fresh))
+
+    sets = docs.select("text").mapInArrow(build, "node long, elements binary")
+    return sets.join(members, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _similar(threshold: float):
@@ -308,15 +322,9 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     docs = documents.select(row_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"),
                             F.col("doc_id").cast("long"))
     sketches = stored(docs.mapInArrow(
-        _sketches, "node long, doc_id long, key_a long, key_b long, bands array<long>"), "sketches")
-    key = ["key_a", "key_b"]
-    owners = sketches.groupBy(key).agg(F.min("node").alias("owner"))
-    texts = stored(sketches.join(owners, key).select(
-        "node", "doc_id", "owner",
-        F.when(F.col("node") == F.col("owner"), F.col("bands")).alias("bands")), "texts")
-
-    buckets = texts.where("bands is not null").select(
-        F.col("owner").alias("b"), F.explode("bands").alias("bucket"))
+        _sketches, "node long, doc_id long, owner long, bands array<long>"), "sketches")
+    # Copies of a text are in the same buckets: each counts once.
+    buckets = sketches.select(F.col("owner").alias("b"), F.explode("bands").alias("bucket")).distinct()
     picks = [F.min("b"), F.max("b"), *[
         F.min(F.struct(F.xxhash64("b", F.lit(i)), "b"))["b"] for i in range(PIVOTS - 2)]]
     pivots = buckets.groupBy("bucket").agg(F.array(*picks).alias("pivots")).where(
@@ -326,8 +334,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
         F.least("b", "p").alias("a"), F.greatest("b", "p").alias("b")).distinct(), "pairs")
 
     members = shared.select("b").distinct().withColumnRenamed("b", "node")
-    sets = stored(docs.join(members, "node").select("node", "text").mapInArrow(
-        _sets, "node long, elements binary").dropDuplicates(["node"]), "sets")
+    sets = stored(_sets(stored(members, "members"), docs), "sets")
     links = _verified(pairs, sets, threshold)
     label = connected(links)
 
@@ -339,10 +346,11 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     more = _verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, threshold)
     label = connected(stored(links.union(more), "links"))
 
-    found = texts.select("node", "doc_id", "owner").join(
-        label.withColumnRenamed("node", "owner"), "owner", "left")
-    found = found.withColumn("label", F.coalesce("label", "owner"))
-    names = found.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    found = stored(sketches.select("node", "doc_id", "owner").join(
+        label.withColumnRenamed("node", "owner"), "owner", "left").withColumn(
+        "label", F.coalesce("label", "owner")), "labelled")
+    # Stored apart, the names leave the join free to split a class of very many copies.
+    names = stored(found.groupBy("label").agg(F.min("doc_id").alias("class_id")), "names")
     return found.join(names, "label").select(
         "doc_id", "class_id", F.col("node").alias("row_key"), "label")
 
@@ -354,16 +362,19 @@ def without_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD)
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     classes = stored(near_duplicates(documents, threshold), "classes")
-    kept = classes.groupBy("label").agg(first.alias("row_key")).select("row_key")
-    times = classes.groupBy("row_key").agg(F.count("*").alias("times"))
     key = spare_name(documents, "row_key")
-    kept = stored(kept.join(times, "row_key").withColumnRenamed("row_key", key), "kept")
+    kept = stored(classes.groupBy("label").agg(first.alias(key)).select(key), "kept")
+    times = classes.groupBy(F.col("row_key").alias(key)).agg(F.count("*").alias("times"))
+    # Most rows stay as they are: only those that go or are repeated take part in a join.
+    changed = stored(times.join(kept.withColumn("stays", F.lit(True)), key, "left").where(
+        "stays is null or times > 1"), "changed")
     own = [F.col(f"`{c}`") for c in documents.columns]
-    rows = documents.select(*own, row_key().alias(key))
-    single = rows.join(kept.where("times = 1").select(key), key, "left_semi").select(*own)
-    if not kept.where("times > 1").take(1):
+    rows, may_change = marked(documents.select(*own, row_key().alias(key)), key, changed.select(key))
+    single = rows.where(~F.col(may_change)).select(*own).union(
+        rows.where(may_change).join(changed.select(key), key, "left_anti").select(*own))
+    if not changed.where("stays").take(1):
         return single
-    repeated = rows.join(kept.where("times > 1").select(key), key, "left_semi")
+    repeated = rows.where(may_change).join(changed.where("stays").select(key), key, "left_semi")
     return single.union(repeated.dropDuplicates([key]).select(*own))
 
 
