@@ -1,9 +1,8 @@
 """The fifteen named universe measures, as aggregate columns.
 
-Each measure is a plain Spark aggregate, so any grouping of the security
-master (sector, index universe, both, or none) computes all fifteen in one
-aggregation with map-side partial results.  Medians are exact; for groups
-too large to buffer use :func:`approx_median`.
+Any grouping of the security master works: by sector, index universe, both, or none.
+Medians are exact and picked from the positions of the distinct values, so that no task has
+to hold a group; the other measures are plain Spark aggregates with map-side partial results.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alphaweave.operators.ranking import value_positions
+
 # Measure name -> (aggregate, input column), over security-master rows, nulls skipped.
 MEASURES: dict[str, tuple[str, str]] = {
     "securities": ("count", "ticker"),
@@ -36,24 +37,36 @@ _AGGREGATES = {
     "avg": F.avg,
     "max": F.max,
     "min": F.min,
-    "median": F.median,
 }
 
 
-def measure(name: str) -> Column:
-    func, col = MEASURES[name]
-    return _AGGREGATES[func](col).alias(name)
+def medians_by(master: DataFrame, columns: dict[str, str], *dims: str) -> DataFrame:
+    """Exact medians per combination of ``dims``; ``columns`` maps result names to columns."""
+    values = F.array(*[F.struct(F.lit(name).alias("_measure"), F.col(col).cast("double").alias("_value"))
+                       for name, col in columns.items()])
+    at = value_positions(master.select(*dims, F.inline(values)), [*dims, "_measure"], "_value")
 
+    def value_at(position):
+        here = (F.col("before") < position) & (position <= F.col("before") + F.col("n"))
+        return F.when(here, F.col("_value"))
 
-def measure_columns(names=None) -> list[Column]:
-    return [measure(n) for n in (names or list(MEASURES))]
+    total = F.col("total")
+    lower, upper = F.floor((total + 1) / 2), F.floor(total / 2) + 1
+    return at.groupBy(*dims).agg(*[
+        ((F.max(F.when(F.col("_measure") == name, value_at(lower)))
+          + F.max(F.when(F.col("_measure") == name, value_at(upper)))) / 2).alias(name)
+        for name in columns])
 
 
 def measures_by(master: DataFrame, *dims: str) -> DataFrame:
     """All measures per combination of ``dims`` (none: one row overall)."""
-    if dims:
-        return master.groupBy(*dims).agg(*measure_columns())
-    return master.agg(*measure_columns())
+    plain = [_AGGREGATES[how](col).alias(name) for name, (how, col) in MEASURES.items()
+             if how != "median"]
+    medians = {name: col for name, (how, col) in MEASURES.items() if how == "median"}
+    # Each group has one row of either kind, so the largest value of a column is its only one.
+    parts = master.groupBy(*dims).agg(*plain).unionByName(
+        medians_by(master, medians, *dims), allowMissingColumns=True)
+    return parts.groupBy(*dims).agg(*[F.max(name).alias(name) for name in MEASURES])
 
 
 def approx_median(col: str, relative_rank_error: float = 0.01) -> Column:

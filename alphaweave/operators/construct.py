@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaweave.operators.screen import implied_price, with_mandate_defaults
+from alphaweave.session import stored
 
 PARAMS = ("budget", "max_position_weight", "max_sector_weight", "risk_free_rate")
 
@@ -304,17 +305,15 @@ def optimal_weights(candidates: DataFrame, cov: DataFrame, mandates: DataFrame,
                     feasibility: DataFrame | None = None) -> DataFrame:
     """Capped maximum-Sharpe weights for every mandate whose status is ok.
 
+    A mandate whose optimum was not reached has no weights; see :func:`final_status`.
+    ``feasibility`` should be a stored table, as it is read next to the solver's inputs.
     Candidates and their pair covariances are co-grouped by portfolio, so
     each mandate's problem (bounded by its shortlist) is solved in one task
     and all mandates solve in parallel.
     """
     status = feasibility if feasibility is not None else \
-        mandate_feasibility(candidates, cov, mandates)
-    # The ok list is one id per mandate; computing it first keeps the
-    # solver's plan from carrying the whole feasibility plan.
-    ok_ids = [r["portfolio_id"] for r in
-              status.where(F.col("status") == "ok").select("portfolio_id").collect()]
-    ok = candidates.sparkSession.createDataFrame([(i,) for i in ok_ids], "portfolio_id bigint")
+        stored(mandate_feasibility(candidates, cov, mandates), "mandate-status")
+    ok = status.where(F.col("status") == "ok").select("portfolio_id")
     params = mandate_params(mandates)
     names = (candidates.where(F.col("annualised_return").isNotNull())
              .join(ok, "portfolio_id", "left_semi").join(params, "portfolio_id")
@@ -324,3 +323,54 @@ def optimal_weights(candidates: DataFrame, cov: DataFrame, mandates: DataFrame,
         F.col("portfolio_id").alias("_pid"), "x", "y", "c")
     return (names.groupBy("portfolio_id").cogroup(pairs.groupBy("_pid"))
             .applyInPandas(_solve_group, WEIGHT_SCHEMA))
+
+
+def final_status(status: DataFrame, targets: DataFrame) -> DataFrame:
+    """Feasibility with what became of the mandates that could be posed.
+
+    ``targets`` holds the solver's weights with their ``price``. Without weights a mandate is
+    ``not_solved``; with a weight that has no price it is ``missing_price``.
+    """
+    solved = targets.groupBy("portfolio_id").agg(
+        F.count(F.when(F.col("price").isNull(), 1)).alias("_unpriced"))
+    rows = status.join(solved, "portfolio_id", "left")
+    posed = F.col("status") == "ok"
+    return rows.withColumn("status", F.when(posed & F.col("_unpriced").isNull(), "not_solved")
+                           .when(posed & (F.col("_unpriced") > 0), "missing_price")
+                           .otherwise(F.col("status"))).drop("_unpriced")
+
+
+#: What a reader is told about each status that leaves a mandate without a portfolio.
+MESSAGES = {
+    "too_few_candidates": "fewer than two affordable names with a known return",
+    "missing_covariance": "the covariance table lacks pairs of candidates",
+    "infeasible": "the position and sector caps leave money that no candidate may take",
+    "no_excess_return": "no candidate returns more than the risk-free rate",
+    "not_solved": "the optimum was not reached",
+    "missing_price": "weighted names have no price to buy them at",
+}
+
+
+def mandate_errors(status: DataFrame, candidates: DataFrame, cov: DataFrame,
+                   targets: DataFrame) -> DataFrame:
+    """One row per mandate without a portfolio: ``error``, the ``tickers`` it is about, ``message``.
+
+    ``status`` is that of :func:`final_status`, ``targets`` the weights with their prices.
+    """
+    from alphaweave.operators.covariance import missing_pairs
+    known = candidates.where(F.col("annualised_return").isNotNull())
+    failed = status.where(F.col("status") != "ok").select("portfolio_id", F.col("status").alias("error"))
+
+    def of(error: str, names: DataFrame) -> DataFrame:
+        return names.join(failed.where(F.col("error") == error).select("portfolio_id"),
+                          "portfolio_id", "left_semi").select("portfolio_id", "ticker")
+
+    gaps = missing_pairs(cov, of("missing_covariance", known)).select(
+        "portfolio_id", F.explode(F.array("ticker_lo", "ticker_hi")).alias("ticker"))
+    about = of("too_few_candidates", known).union(gaps).union(
+        of("missing_price", targets.where(F.col("price").isNull())))
+    lists = about.groupBy("portfolio_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
+    texts = F.create_map(*[F.lit(x) for pair in MESSAGES.items() for x in pair])
+    return failed.join(lists, "portfolio_id", "left").select(
+        "portfolio_id", "error", F.coalesce("tickers", F.array().cast("array<string>")).alias("tickers"),
+        texts[F.col("error")].alias("message"))

@@ -48,6 +48,35 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
             .where(F.col(rank_col) <= limit))
 
 
+def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Where each distinct number stands in the order of its group.
+
+    Returns ``keys``, ``value``, ``n`` (rows that hold it), ``before`` (rows of the group with a
+    smaller one) and ``total`` (rows of the group). Null values take no part.
+
+    No task holds a group: a group is cut into ranges of values by a step function of the
+    value, equal values are counted before they are shuffled, and only the sizes of the
+    ranges are added up by group.
+    """
+    step = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * 1024)).cast("bigint")
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, step.alias("_range"), value).agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = counted.groupBy(*keys, "_range").agg(F.sum("n").alias("_size"))
+    group = Window.partitionBy(*keys)
+    sizes = sizes.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_of"),
+        F.coalesce(F.sum("_size").over(group.orderBy("_range").rowsBetween(*earlier)), F.lit(0))
+        .alias("_before"), F.sum("_size").over(group).alias("total"))
+    within = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(*earlier)
+    same = F.col("_range") == F.col("_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return counted.withColumn("_inside", F.coalesce(F.sum("n").over(within), F.lit(0))).join(
+        sizes, same).select(*keys, value, "n", (F.col("_before") + F.col("_inside")).alias("before"),
+                            "total")
+
+
 def dense_sequence(df: DataFrame, order_cols: Sequence, id_col: str,
                    partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order_cols`` order (all ascending keys).

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from alphaweave.operators.contracts import (
     require_columns, require_no_shared_columns, require_overlap, require_unique,
 )
-from alphaweave.operators.ranking import top_k_per_group
+from alphaweave.operators.ranking import top_k_per_group, value_positions
 from alphaweave.sources.schemas import (
     DEFAULT_MIN_PEERS, DEFAULT_MIN_SCORE, DEFAULT_TOP_N, DIM_SECURITY_REQUIRED,
     SNAPSHOT_EXTRA, SNAPSHOT_REQUIRED,
 )
 
 # (column, short name, higher is better)
-VALUE_FACTORS = (
+RANKED_RATIOS = (
     ("pe_ratio_ttm", "pe", False),
     ("price_to_book", "pb", False),
     ("return_on_equity", "roe", True),
@@ -49,34 +49,35 @@ def implied_price(pe: str = "pe_ratio_ttm", eps: str = "eps_ttm"):
     return F.when(F.col(eps) > 0, F.col(pe) * F.col(eps)).cast("double")
 
 
-def _average_rank_pct(col: str, group: str):
-    ordered = Window.partitionBy(group).orderBy(F.col(col).asc_nulls_last())
-    ties = Window.partitionBy(group, col)
-    whole = Window.partitionBy(group)
-    position = F.rank().over(ordered) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-    pct = position / F.count(col).over(whole)
-    return F.when(F.col(col).isNotNull() & F.col(group).isNotNull(), pct)
-
-
 def sector_percentile_ranks(master: DataFrame, group: str = "sector",
-                            factors=VALUE_FACTORS) -> DataFrame:
+                            factors=RANKED_RATIOS) -> DataFrame:
     """Adds ``<short>_pct`` for each factor, ranked within ``group``.
 
-    All windows share the ``group`` partitioning, so the plan has a single
-    exchange on the group key.
+    All factors are ranked in one pass over their distinct values, and each row looks its own
+    values up, so a group of any size is spread over many tasks.
     """
+    values = F.array(*[F.struct(F.lit(short).alias("_factor"), F.col(col).alias("_value"))
+                       for col, short, _ in factors])
+    positions = value_positions(
+        master.where(F.col(group).isNotNull()).select(group, F.inline(values)), [group, "_factor"], "_value")
+    pct = positions.select(group, "_factor", "_value", (
+        (F.col("before") + (F.col("n") + 1) / 2.0) / F.col("total")).alias("_pct"))
     out = master
     for col, short, _ in factors:
-        out = out.withColumn(f"{short}_pct", _average_rank_pct(col, group))
+        own = pct.where(F.col("_factor") == short).select(
+            F.col(group).alias("_group"), "_value", F.col("_pct").alias(f"{short}_pct"))
+        out = out.join(own, (F.col(group) == F.col("_group")) & (F.col(col) == F.col("_value")),
+                       "left").drop("_group", "_value")
     return out
 
 
 def value_scores(master: DataFrame, min_peers: int = DEFAULT_MIN_PEERS,
-                 group: str = "sector", factors=VALUE_FACTORS) -> DataFrame:
+                 group: str = "sector", factors=RANKED_RATIOS) -> DataFrame:
     """Scored universe: master columns plus sector_size, factor scores, value_score."""
     ranked = sector_percentile_ranks(master, group, factors)
-    size = F.when(F.col(group).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(group)))
-    ranked = ranked.withColumn("sector_size", size.cast("bigint"))
+    sizes = master.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.count(F.lit(1)).alias("sector_size"))
+    ranked = ranked.join(sizes, group, "left").select(*ranked.columns, "sector_size")
     scores = []
     for _, short, higher in factors:
         pct = F.col(f"{short}_pct")

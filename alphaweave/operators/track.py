@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alphaweave.functions.days import utc_day
 from alphaweave.operators.model import recommended_holdings
 from alphaweave.operators.screen import implied_price
 
@@ -99,20 +100,64 @@ def holdings_contract_report(raw_holdings: DataFrame, mandates: DataFrame, dim:
                       ((rep == 0) & (cv == 1) & (unp == 0) & (unk == 0) & kn).alias("ok"))
 
 
+ACTUALS_COLUMNS = ("portfolio_id", "ticker", "shares", "purchase_price", "leftover_cash",
+                   "latest_price", "dollar_amount", "unrealized_return", "weight", "source",
+                   "as_of_date")
+
+
 def reprice_positions(holdings: DataFrame, snapshot: DataFrame, run_ts) -> DataFrame:
     """Recommended positions at today's snapshot-implied prices, stamped ``run_ts``."""
-    held = recommended_holdings(holdings)
+    run = F.lit(run_ts).cast("timestamp")
     prices = snapshot.select("ticker", implied_price().alias("latest_price"))
-    j = (held.join(prices, "ticker", "left")
-         .withColumnRenamed("price", "purchase_price")
-         .withColumn("dollar_amount", F.col("shares") * F.col("latest_price")))
-    j = _weights(j, "dollar_amount", portfolio_cash(held), "weight")
-    ret = F.when(F.col("purchase_price") != 0,
-                 F.col("latest_price") / F.col("purchase_price") - 1)
-    return j.select("portfolio_id", "ticker", "shares", "purchase_price", "leftover_cash",
-                    "latest_price", "dollar_amount", ret.alias("unrealized_return"), "weight",
-                    F.lit("actual").alias("source"),
-                    F.lit(run_ts).cast("timestamp").alias("as_of_date"))
+    held = recommended_holdings(holdings).join(prices, "ticker", "left")
+    return _repriced(held.withColumn("run", run)).select(*ACTUALS_COLUMNS)
+
+
+def reprice_runs(holdings: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Recommended positions at the prices of every snapshot delivery.
+
+    Each delivery (``delivered_at``, ``ticker``, ``pe_ratio_ttm``, ``eps_ttm``) is one refresh run
+    over the positions bought by the end of its UTC day. Of the runs of one day only the last
+    is returned, as it would replace the others; a ticker that it lacks has no price. Where
+    a delivery states a ticker more than once, the lowest price counts. Columns of
+    ``holdings`` that a run does not compute are kept.
+    """
+    # One row per day of the calendar.
+    runs = deliveries.groupBy(utc_day("delivered_at").alias("day")).agg(
+        F.max("delivered_at").alias("run"))
+    last = F.array(*[F.struct(F.lit(r["day"]).alias("day"), F.lit(r["run"]).alias("run"))
+                     for r in runs.orderBy("day").collect()])
+    held = recommended_holdings(holdings)
+    bought = utc_day("as_of_date")
+    if not runs.take(1):
+        held, last = held.limit(0), F.array(F.struct(
+            F.lit(None).cast("date").alias("day"), F.lit(None).cast("timestamp").alias("run")))
+    held = held.withColumn("run", F.explode(F.filter(last, lambda r: r["day"] >= bought))).withColumn(
+        "run", F.col("run.run"))
+    prices = deliveries.groupBy(F.col("delivered_at").alias("run"), "ticker").agg(
+        F.min(implied_price()).alias("latest_price"))
+    return _repriced(held.join(prices, ["run", "ticker"], "left"))
+
+
+def _repriced(held: DataFrame) -> DataFrame:
+    """Amounts, returns and weights of positions with ``latest_price``, per portfolio and run."""
+    rows = held.drop("dollar_amount", "weight", "source", "as_of_date").withColumnsRenamed(
+        {"price": "purchase_price", "run": "as_of_date"}).withColumn(
+        "dollar_amount", F.col("shares") * F.col("latest_price"))
+    keys = ["portfolio_id", "as_of_date"]
+    totals = run_totals(rows).select(*keys, "total_value")
+    ret = F.when(F.col("purchase_price") != 0, F.col("latest_price") / F.col("purchase_price") - 1)
+    return rows.join(totals, keys).withColumns({
+        "unrealized_return": ret, "weight": F.try_divide("dollar_amount", "total_value"),
+        "source": F.lit("actual")}).drop("total_value")
+
+
+def run_totals(rows: DataFrame) -> DataFrame:
+    """Value of each portfolio in each run: priced positions, and its cash once."""
+    keys = [c for c in ("refresh_day", "as_of_date") if c in rows.columns]
+    return rows.groupBy("portfolio_id", *keys).agg(
+        F.count(F.lit(1)).alias("positions"), F.count("dollar_amount").alias("priced"),
+        (F.coalesce(F.sum("dollar_amount"), F.lit(0.0)) + F.max("leftover_cash")).alias("total_value"))
 
 
 # ------------------------------------------------------------ ticks
@@ -143,7 +188,7 @@ def resolve_ticks(ticks: DataFrame, dim: DataFrame) -> DataFrame:
               .when(F.col("_known").isNull(), "unknown_ticker")
               .when(F.col("price").isNull() | (F.col("price") <= 0), "bad_price"))
     return j.select("tick_id", *TICK_FIELDS, "deliveries", "first_ingested_at",
-                    reason.alias("reason"), F.to_date("ts").alias("trade_day"))
+                    reason.alias("reason"), utc_day("ts").alias("trade_day"))
 
 
 def valid_ticks(resolved: DataFrame) -> DataFrame:
@@ -240,8 +285,10 @@ def portfolio_value_by_day(holdings: DataFrame, ticks: DataFrame, first_day: dt.
     """
     held = recommended_holdings(holdings)
     names = held.select("ticker").distinct()
+    # What was traded before the span marks its first day.
+    day = F.greatest(F.col("trade_day"), F.lit(first_day)).alias("trade_day")
     closes = (ticks.join(names, "ticker", "left_semi")
-              .groupBy("ticker", "trade_day")
+              .groupBy("ticker", day)
               .agg(F.max_by("price", _latest_order()).alias("close")))
     # Every held ticker on every day of the span.
     grid = names.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
@@ -251,7 +298,7 @@ def portfolio_value_by_day(holdings: DataFrame, ticks: DataFrame, first_day: dt.
              .withColumn("mark", F.last("close", ignorenulls=True).over(
                  Window.partitionBy("ticker").orderBy("day")
                  .rowsBetween(Window.unboundedPreceding, 0))))
-    start = held.groupBy("portfolio_id").agg(F.to_date(F.min("as_of_date")).alias("start"))
+    start = held.groupBy("portfolio_id").agg(utc_day(F.min("as_of_date")).alias("start"))
     rows = (held.join(start, "portfolio_id").join(marks, "ticker")
             .where(F.col("day") >= F.col("start")))
     value = F.coalesce(F.col("mark"), F.col("price"))
@@ -273,13 +320,53 @@ def arrival_delay_by_day(ticks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     t = per_tick.select("tick_id", F.col("r.ts").alias("ts"),
                         F.col("r.ingested_at").alias("first"), "n",
-                        F.to_date("r.ts").alias("trade_day"))
+                        utc_day("r.ts").alias("trade_day"))
     delay = (F.unix_micros("first") - F.unix_micros("ts")) / 1e6
     return t.groupBy("trade_day").agg(
         F.count(F.lit(1)).cast("bigint").alias("ticks"),
         F.sum("n").cast("bigint").alias("deliveries"),
         F.count(F.when(F.col("n") > 1, 1)).cast("bigint").alias("redelivered"),
         F.count(F.when(delay > 3600, 1)).cast("bigint").alias("late_1h"),
-        F.count(F.when(F.to_date("first") > F.col("trade_day"), 1)).cast("bigint")
+        F.count(F.when(utc_day("first") > F.col("trade_day"), 1)).cast("bigint")
         .alias("next_day_arrivals"),
         F.max(delay).alias("max_delay_seconds"))
+
+
+def portfolio_outcome(values: DataFrame, trade_days: DataFrame, holdings: DataFrame,
+                      snapshot: DataFrame, cov: DataFrame) -> DataFrame:
+    """What each purchased portfolio returned and risked, next to what its plan promised.
+
+    ``values`` are those of :func:`portfolio_value_by_day`; only days in ``trade_days`` count.
+    """
+    from alphaweave.operators.construct import candidate_pairs
+    days = Window.partitionBy("portfolio_id").orderBy("day")
+    path = (values.where("total_value is not null").join(
+        trade_days.select(F.col("trade_day").alias("day")).distinct(), "day", "left_semi")
+        .withColumns({"change": F.try_divide("total_value", F.lag("total_value").over(days)) - 1,
+                      "fall": F.try_divide("total_value", F.max("total_value").over(days)) - 1}))
+    real = path.groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("trade_days"),
+        F.min_by("total_value", "day").alias("start_value"), F.max_by("total_value", "day").alias("end_value"),
+        (F.stddev_samp("change") * F.sqrt(F.lit(252.0))).alias("realized_volatility"),
+        F.min("fall").alias("max_drawdown"))
+
+    held = recommended_holdings(holdings).join(
+        snapshot.select("ticker", "annualised_return"), "ticker", "left")
+    both = F.col("target_weight").isNotNull() & F.col("annualised_return").isNotNull()
+    promised = held.groupBy("portfolio_id").agg(
+        F.try_divide(F.sum(F.when(both, F.col("target_weight") * F.col("annualised_return"))),
+                     F.sum(F.when(both, F.col("target_weight")))).alias("planned_return"))
+    # Rows of one ticker add up: the variance is the same as over the single rows.
+    names = held.groupBy("portfolio_id", "ticker").agg(
+        F.when(F.count("target_weight") == F.count(F.lit(1)), F.sum("target_weight")).alias("w"))
+    of = names.select("portfolio_id", F.col("ticker").alias("x"), F.col("w").alias("wx"))
+    terms = candidate_pairs(cov, names).join(of, ["portfolio_id", "x"]).join(
+        of.withColumnsRenamed({"x": "y", "wx": "wy"}), ["portfolio_id", "y"])
+    term = F.col("wx") * F.col("wy") * F.col("c") * F.when(F.col("x") == F.col("y"), 1).otherwise(2)
+    variance = terms.groupBy("portfolio_id").agg(
+        F.when(F.count(term) == F.count(F.lit(1)), F.sum(term)).alias("_variance"))
+    return real.join(promised, "portfolio_id", "left").join(variance, "portfolio_id", "left").select(
+        "portfolio_id", "trade_days", "start_value", "end_value",
+        (F.try_divide("end_value", "start_value") - 1).alias("period_return"),
+        "realized_volatility", "max_drawdown", "planned_return",
+        F.when(F.col("_variance") >= 0, F.sqrt("_variance")).alias("planned_volatility"))

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alphaweave.operators import construct, contracts, graph, screen, track
+from alphaweave.operators import construct, contracts, graph, returns, screen, track
 from alphaweave.operators.covariance import pair_correlations, restrict_to
+from alphaweave.plans import history
+from alphaweave.session import stored
 from alphaweave.sources.tables import read_table
+from alphaweave.streaming import ticks
 
 SHORTLIST_COLUMNS = ("ticker", "sector", "industry", "market_index", "pe_ratio_ttm",
                      "price_to_book", "return_on_equity", "eps_ttm", "annualised_return",
@@ -65,18 +68,18 @@ def value_screen_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
     obs = Observation("scored")
     universe = scored.observe(obs, F.count(F.lit(1)).alias("joined"),
                               F.count("value_score").alias("scored"))
-    _overwrite(universe, f"{out}/iq_security_full")
+    _overwrite(universe, f"{out}/scored_universe")
     short = (screen.value_shortlist(scored, min_score, top_n)
              .select(*SHORTLIST_COLUMNS)
              .withColumn("as_of_date", F.lit(run_ts).cast("timestamp")))
     short_obs = Observation("short")
     _overwrite(short.observe(short_obs, F.count(F.lit(1)).alias("shortlisted")),
-               f"{out}/iq_value_screen")
+               f"{out}/value_shortlist")
     # Both counts come from the files' footers.
     counts = {"securities_read": dim.count(), "snapshots_read": snap.count(),
               **obs.get, **short_obs.get}
-    return JobResult("value_screen", {"universe": f"{out}/iq_security_full",
-                                      "shortlist": f"{out}/iq_value_screen"}, counts)
+    return JobResult("value_screen", {"universe": f"{out}/scored_universe",
+                                      "shortlist": f"{out}/value_shortlist"}, counts)
 
 
 METRICS_SCHEMA = ("ticker string, community_id bigint, degree_centrality double, "
@@ -106,15 +109,15 @@ def diversification_graph_job(spark: SparkSession, inputs: str, out: str,
     metrics = metrics.checkpoint(eager=True)
     edges = edges.checkpoint(eager=True)
     _overwrite(metrics.orderBy("community_id", F.col("eigenvector_centrality").desc()),
-               f"{out}/iq_diversification_metrics")
-    _overwrite(edges, f"{out}/iq_correlation_edges")
+               f"{out}/diversification_metrics")
+    _overwrite(edges, f"{out}/correlation_edges")
     summary = metrics.agg(F.count(F.lit(1)).alias("nodes"),
                           F.countDistinct("community_id").alias("communities")).first()
     counts = {"nodes": summary["nodes"], "edges": edges.count(),
               "communities": summary["communities"]}
     return JobResult("diversification_graph",
-                     {"metrics": f"{out}/iq_diversification_metrics",
-                      "edges": f"{out}/iq_correlation_edges"}, counts)
+                     {"metrics": f"{out}/diversification_metrics",
+                      "edges": f"{out}/correlation_edges"}, counts)
 
 
 def write_mandate_graphs(shortlists: DataFrame, cov: DataFrame, mandates: DataFrame,
@@ -124,7 +127,7 @@ def write_mandate_graphs(shortlists: DataFrame, cov: DataFrame, mandates: DataFr
     Returns the folders of both tables, which are keyed by ``portfolio_id``.
     """
     spark = shortlists.sparkSession
-    tables = {"edges": f"{out}/iq_mandate_edges", "metrics": f"{out}/iq_mandate_metrics"}
+    tables = {"edges": f"{out}/mandate_edges", "metrics": f"{out}/mandate_metrics"}
     params = screen.with_mandate_defaults(mandates).select("portfolio_id", "correlation_threshold")
     pairs = pair_correlations(restrict_to(cov, shortlists.select("ticker")))
     a = shortlists.select("portfolio_id", F.col("ticker").alias("ticker_a"))
@@ -148,7 +151,8 @@ def optimizer_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetim
     Plans are written partitioned by run, so a rerun replaces only its own
     run and never a plan written (and possibly purchased) earlier.
     ``exclude`` lists portfolio ids whose plan is frozen and must not be
-    re-planned.
+    re-planned. A mandate that cannot be met does not stop the others: the table ``errors``
+    says why it has no portfolio.
     """
     cov = read_table(spark, inputs, "fact_return_covariance")
     mandates = read_table(spark, inputs, "portfolio_mandates")
@@ -157,22 +161,27 @@ def optimizer_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetim
         mandates = mandates.join(exclude, "portfolio_id", "left_anti")
     status = construct.mandate_feasibility(candidates, cov, mandates).checkpoint(eager=True)
     weights = construct.optimal_weights(candidates, cov, mandates, status)
-    targets = (weights.join(candidates.select("portfolio_id", "ticker", "price"),
-                            ["portfolio_id", "ticker"])
-               .withColumnRenamed("weight", "target_weight"))
+    targets = stored(weights.join(candidates.select("portfolio_id", "ticker", "price"),
+                                  ["portfolio_id", "ticker"], "left")
+                     .withColumnRenamed("weight", "target_weight"), "targets")
+    status = construct.final_status(status, targets).checkpoint(eager=True)
     params = construct.mandate_params(mandates)
-    orders = construct.share_allocation(construct.floor_allocation(targets, params))
+    met = targets.join(status.where("status = 'ok'"), "portfolio_id", "left_semi")
+    orders = construct.share_allocation(construct.floor_allocation(met, params))
     plan = recommendation_rows(orders, run_ts)
     stamp = _run_stamp(run_ts)
     (plan.withColumn("run_id", F.lit(stamp)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(f"{out}/iq_portfolio_recommendation"))
+     .parquet(f"{out}/portfolio_recommendation"))
     _overwrite(status.withColumn("as_of_date", F.lit(run_ts).cast("timestamp")),
-               f"{out}/iq_portfolio_status/run_id={stamp}")
+               f"{out}/portfolio_status/run_id={stamp}")
+    errors = f"{out}/portfolio_errors/run_id={stamp}"
+    _overwrite(construct.mandate_errors(status, candidates, cov, targets), errors)
     counts = {r["status"]: r["n"] for r in
               status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return JobResult("optimizer", {"recommendation": f"{out}/iq_portfolio_recommendation",
-                                   "status": f"{out}/iq_portfolio_status"}, counts)
+    return JobResult("optimizer", {"recommendation": f"{out}/portfolio_recommendation",
+                                   "status": f"{out}/portfolio_status",
+                                   "errors": f"{out}/portfolio_errors"}, counts)
 
 
 def read_plan(spark: SparkSession, path: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -199,22 +208,18 @@ def actuals_refresh_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.d
                         holdings: DataFrame | None = None) -> JobResult:
     """Append today's re-priced actuals; a rerun on the same UTC day replaces that day.
 
+    The table ``totals`` beside them has each portfolio's total value per run.
+
     ``holdings`` are the positions to price, by default the purchased ones of the inputs.
     """
     if holdings is None:
         holdings = read_table(spark, inputs, "portfolio_holdings")
     snap = read_table(spark, inputs, "fact_security_snapshot")
     actuals = track.reprice_positions(holdings, snap, run_ts).checkpoint(eager=True)
-    (actuals.withColumn("as_of_day", F.to_date("as_of_date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_day")
-     .parquet(f"{out}/iq_portfolio_actuals"))
-    values = (actuals.groupBy("portfolio_id")
-              .agg((F.coalesce(F.sum("dollar_amount"), F.lit(0.0)) + F.max("leftover_cash"))
-                   .alias("total_value")))
-    totals = values.agg(F.count(F.lit(1)).alias("portfolios"),
-                        F.sum("total_value").alias("total_value")).first()
-    counts = {"rows": actuals.count(), **totals.asDict()}
-    return JobResult("actuals_refresh", {"actuals": f"{out}/iq_portfolio_actuals"}, counts)
+    tables = history.append_actuals(actuals, out)
+    counts = {"rows": actuals.count(),
+              "portfolios": actuals.select("portfolio_id").distinct().count()}
+    return JobResult("actuals_refresh", tables, counts)
 
 
 def orchestrated_run(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
@@ -286,3 +291,103 @@ def orchestrated_run(spark: SparkSession, inputs: str, out: str, run_ts: dt.date
     for name, fn in chain:
         step(name, fn)
     return spark.createDataFrame(log, "step string, status string, detail string, seconds double")
+
+
+def history_job(spark: SparkSession, inputs: str, out: str,
+                holdings: DataFrame | None = None) -> JobResult:
+    """One refresh run per snapshot delivery, appended to the track record.
+
+    ``holdings`` are the positions to price, by default the purchased ones of the inputs.
+    """
+    if holdings is None:
+        holdings = read_table(spark, inputs, "portfolio_holdings")
+    rows = track.reprice_runs(holdings, read_table(spark, inputs, "snapshot_deliveries"))
+    return JobResult("track_record", history.append_actuals(rows, out))
+
+
+def plan_to_actuals_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
+                        candidates: DataFrame) -> JobResult:
+    """Write every mandate's plan, take it as bought and track it through all deliveries.
+
+    The refresh runs read the written plan and never change it. If writing it fails, none runs.
+    """
+    plan = optimizer_job(spark, inputs, out, run_ts, candidates)
+    # Bought before the first delivery, whatever the time of the run.
+    bought = read_plan(spark, plan.tables["recommendation"], run_ts).withColumn(
+        "as_of_date", F.timestamp_seconds(F.lit(0)))
+    tracked = history_job(spark, inputs, out, bought)
+    return JobResult("plan_to_actuals", plan.tables | tracked.tables, plan.counts)
+
+
+def closes_of(spark: SparkSession, inputs: str) -> DataFrame:
+    """Daily bars of the whole tick feed."""
+    return track.daily_bars(track.valid_ticks(track.resolve_ticks(
+        read_table(spark, inputs, "price_ticks"), read_table(spark, inputs, "dim_security"))))
+
+
+def covariance_refresh_job(spark: SparkSession, inputs: str, out: str) -> JobResult:
+    """Write a covariance table built from daily closes; the delivered one stays as it is."""
+    closes = stored(closes_of(spark, inputs).select("ticker", "trade_day", "close_price"), "closes")
+    path = f"{out}/return_covariance"
+    _overwrite(returns.return_covariance(closes, read_table(spark, inputs, "dim_security")), path)
+    return JobResult("covariance_refresh", {"covariance": path})
+
+
+def snapshot_refresh_job(spark: SparkSession, inputs: str, out: str) -> JobResult:
+    """Write the snapshot with price-based statistics from daily closes, all columns kept."""
+    closes = stored(closes_of(spark, inputs).select("ticker", "trade_day", "close_price"), "closes")
+    path = f"{out}/security_snapshot"
+    _overwrite(returns.refreshed_statistics(
+        closes, read_table(spark, inputs, "fact_security_snapshot")), path)
+    return JobResult("snapshot_refresh", {"snapshot": path})
+
+
+def changed_closes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily bars that are new, gone or different, with close and ticks of both sides."""
+    keys = ["ticker", "trade_day"]
+    values = [c for c in before.columns if c not in keys]
+    old = before.select(*keys, F.struct(*values).alias("old"))
+    new = after.select(*keys, F.struct(*values).alias("new"))
+    return old.join(new, keys, "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, F.col("old.close_price").alias("close_before"), F.col("new.close_price").alias("close_after"),
+        F.col("old.ticks").alias("ticks_before"), F.col("new.ticks").alias("ticks_after"))
+
+
+def late_tick_backfill_job(spark: SparkSession, inputs: str, out: str) -> JobResult:
+    """Take in a late delivery after all days were closed, and write what it changed.
+
+    Both deliveries pass through the steps of the ingest stream: only the trade days that the
+    late one names are rewritten, and its invalid ticks go to quarantine.
+    """
+    known = read_table(spark, inputs, "dim_security").select("ticker").distinct()
+    tables, path = ticks.TickTables(f"{out}/ticks"), f"{out}/changed_closes"
+    ticks.process_batch(spark, read_table(spark, inputs, "price_ticks"), 0, tables, known, None)
+    before = stored(tables.daily_bars(spark), "closes-before")
+    ticks.process_batch(spark, read_table(spark, inputs, "price_ticks_late"), 1, tables, known, None)
+    _overwrite(changed_closes(before, tables.daily_bars(spark)), path)
+    return JobResult("late_tick_backfill", {"changes": path, "closes": tables.bars})
+
+
+def screen_roundtrip(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
+                     floors: dict[str, float]) -> DataFrame:
+    """Run the value screen once per score floor into the same tables and read both back.
+
+    One row per run and table: its rows, its columns with their types, how many values are
+    filled, and the sum of the scores.
+    """
+    found = None
+    for run, floor in floors.items():
+        result = value_screen_job(spark, inputs, out, run_ts, min_score=floor)
+        for name, place in (("scored_universe", "universe"), ("shortlist", "shortlist")):
+            table = spark.read.parquet(result.tables[place])
+            if place == "universe":
+                table = table.drop("sector_size", "pe_score", "pb_score", "roe_score")
+            columns = sorted(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
+            filled = sum((F.count(c) for c in table.columns), F.lit(0))
+            # The next run replaces the table, so its figures are written first.
+            row = stored(table.agg(F.count(F.lit(1)).alias("rows"), filled.alias("filled_values"), F.coalesce(
+                F.sum("value_score"), F.lit(0.0)).alias("score_sum")).select(
+                F.lit(run).alias("run"), F.lit(name).alias("table_name"), "rows",
+                F.array(*map(F.lit, columns)).alias("columns"), "filled_values", "score_sum"), "roundtrip")
+            found = row if found is None else found.union(row)
+    return found

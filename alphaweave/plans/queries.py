@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
 from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
-from alphaweave.plans import jobs
+from alphaweave.plans import history, jobs
 from alphaweave.session import checkpoint_root, scratch_path, stored
 from alphaweave.sources.tables import read_raw, read_table, table_path
 from alphaweave.streaming import ticks as ticks_stream
@@ -245,8 +245,9 @@ def affordable_candidates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- graph
 
 def _graph(spark, root, threshold=0.5):
+    """Nodes and edges; the edges are written once, as most graph queries read them again."""
     cov = _t(spark, root, "fact_return_covariance")
-    return graph.graph_nodes(cov), graph.correlation_edges(cov, threshold)
+    return graph.graph_nodes(cov), stored(graph.correlation_edges(cov, threshold), "edges")
 
 
 def correlation_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -527,3 +528,61 @@ def community_exposure(spark: SparkSession, root: str) -> DataFrame:
     nodes, edges = _graph(spark, root)
     comms = graph.community_table(nodes, edges, graph.communities(nodes, edges))
     return graph.community_exposure(_holdings(spark, root), comms)
+
+
+def track_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """The track record of every purchased portfolio after one refresh run per delivery."""
+    result = jobs.history_job(spark, root, scratch_path(spark, "history"))
+    return history.read_history(spark, result.tables["actuals"]).select(
+        "portfolio_id", "refresh_day", *track.ACTUALS_COLUMNS[1:])
+
+
+def plan_to_actuals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every mandate's plan, taken as bought and priced at every delivery."""
+    result = jobs.plan_to_actuals_job(spark, root, scratch_path(spark, "plan-history"), RUN_TS,
+                                      _candidates(spark, root))
+    return history.read_history(spark, result.tables["actuals"]).select(
+        "portfolio_id", "refresh_day", "ticker", "target_weight", *track.ACTUALS_COLUMNS[2:])
+
+
+def mandate_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Why mandates got no portfolio; the portfolios of all others are written."""
+    result = jobs.optimizer_job(spark, root, scratch_path(spark, "optimizer"), RUN_TS,
+                                _candidates(spark, root))
+    return spark.read.parquet(result.tables["errors"]).select(
+        "portfolio_id", "error", "tickers", "message")
+
+
+def covariance_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise return statistics of every index universe, rebuilt from daily closes."""
+    result = jobs.covariance_refresh_job(spark, root, scratch_path(spark, "covariance"))
+    return spark.read.parquet(result.tables["covariance"])
+
+
+def snapshot_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price-based statistics of the snapshot, rebuilt from daily closes."""
+    result = jobs.snapshot_refresh_job(spark, root, scratch_path(spark, "snapshot"))
+    return spark.read.parquet(result.tables["snapshot"]).select(
+        "ticker", "trading_days", "date_from", "date_to", "annualised_return",
+        "annualised_volatility", "sharpe_ratio", "max_drawdown", "pe_ratio_ttm", "price_to_book")
+
+
+def portfolio_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Return and risk of every purchased portfolio over the tracking window, and as planned."""
+    ticks = stored(_ticks(spark, root), "valid-ticks")
+    values = track.portfolio_value_by_day(_holdings(spark, root), ticks, TRACK_FIRST_DAY, TRACK_LAST_DAY)
+    return track.portfolio_outcome(values, ticks.select("trade_day"), _holdings(spark, root),
+                                   _t(spark, root, "fact_security_snapshot"),
+                                   _t(spark, root, "fact_return_covariance"))
+
+
+def late_tick_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily close that the late delivery of trades changes."""
+    result = jobs.late_tick_backfill_job(spark, root, scratch_path(spark, "late-ticks"))
+    return spark.read.parquet(result.tables["changes"])
+
+
+def screen_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """What the value screen's tables hold after a usual run and after one without a shortlist."""
+    return jobs.screen_roundtrip(spark, root, scratch_path(spark, "roundtrip"), RUN_TS,
+                                 {"default": 0.5, "empty": 1.01})

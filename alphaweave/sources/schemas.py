@@ -67,6 +67,7 @@ TABLE_TYPES: dict[str, dict[str, T.DataType]] = {
         "tick_id": L, "ticker": S, "ts": TS, "price": D, "size": L, "venue": S,
         "ingested_at": TS,
     },
+    "snapshot_deliveries": {"ticker": S, "delivered_at": TS, "pe_ratio_ttm": D, "eps_ttm": D},
     "portfolio_mandates": {
         "portfolio_id": L, "mandate_name": S, "market_index": S, "budget": D,
         "top_n": L, "min_score": D, "correlation_threshold": D,
@@ -79,12 +80,16 @@ TABLE_TYPES: dict[str, dict[str, T.DataType]] = {
     },
 }
 
+TABLE_TYPES["price_ticks_late"] = TABLE_TYPES["price_ticks"]
+
 REQUIRED: dict[str, tuple[str, ...]] = {
     "dim_security": DIM_SECURITY_REQUIRED,
     "fact_security_snapshot": SNAPSHOT_REQUIRED,
     "fact_return_covariance": COVARIANCE_REQUIRED,
     "fact_annual_financials": ("ticker", "fiscal_year"),
     "price_ticks": ("tick_id", "ticker", "ts", "price", "size", "venue", "ingested_at"),
+    "price_ticks_late": ("tick_id", "ticker", "ts", "price", "size", "venue", "ingested_at"),
+    "snapshot_deliveries": ("ticker", "delivered_at", "pe_ratio_ttm", "eps_ttm"),
     "portfolio_mandates": ("portfolio_id",),
     "portfolio_holdings": ("portfolio_id", "ticker", "shares", "price",
                            "target_weight", "leftover_cash", "source", "as_of_date"),

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("dim_security", "fact_security_snapshot", "fact_return_covariance",
           "fact_annual_financials", "price_ticks", "portfolio_mandates",
-          "portfolio_holdings")
+          "portfolio_holdings", "price_ticks_late", "snapshot_deliveries")
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:

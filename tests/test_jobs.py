@@ -52,8 +52,8 @@ def test_run_prices_its_own_plan_and_a_rerun_replaces_the_day(spark):
         assert [r["step"] for r in log] == ["contract_gate", "value_screen", "diversification_graph",
                                             "optimizer", "actuals_refresh"]
         assert "'securities_read': 10" in log[1]["detail"]
-    plan = jobs.read_plan(spark, f"{out}/iq_portfolio_recommendation", RUN)
-    actuals = spark.read.parquet(f"{out}/iq_portfolio_actuals")
+    plan = jobs.read_plan(spark, f"{out}/portfolio_recommendation", RUN)
+    actuals = spark.read.parquet(f"{out}/portfolio_actuals")
     assert {r[0] for r in plan.select("portfolio_id").collect()} == {1}
     assert actuals.count() == plan.count() > 0
     assert actuals.select("as_of_date").distinct().count() == 1
@@ -62,7 +62,7 @@ def test_run_prices_its_own_plan_and_a_rerun_replaces_the_day(spark):
 def test_no_feasible_mandate_gives_an_empty_plan(spark):
     inputs, out = _inputs(spark, [(2, 1.0, 10, 0.0, *CAPS)]), scratch_path(spark, "job-outputs")
     jobs.orchestrated_run(spark, inputs, out, RUN)
-    assert jobs.read_plan(spark, f"{out}/iq_portfolio_recommendation").count() == 0
+    assert jobs.read_plan(spark, f"{out}/portfolio_recommendation").count() == 0
 
 
 def test_a_failed_step_ends_the_run(spark):
