@@ -46,12 +46,6 @@ def require_prices(targets: DataFrame) -> None:
                               f"such as {[tuple(r) for r in some]}")
 
 
-def score_weights(candidates: DataFrame) -> DataFrame:
-    """Stand-in weights proportional to value score within each mandate."""
-    total = F.sum("value_score").over(Window.partitionBy("portfolio_id"))
-    return candidates.withColumn("weight", F.try_divide("value_score", total))
-
-
 def clean_weight(col: str = "weight"):
     """Tiny weights to zero, the rest rounded half away from zero to 5 places."""
     w = F.col(col)

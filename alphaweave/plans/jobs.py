@@ -301,7 +301,8 @@ def history_job(spark: SparkSession, inputs: str, out: str,
     """
     if holdings is None:
         holdings = read_table(spark, inputs, "portfolio_holdings")
-    rows = track.reprice_runs(holdings, read_table(spark, inputs, "snapshot_deliveries"))
+    rows = stored(track.reprice_runs(
+        holdings, read_table(spark, inputs, "snapshot_deliveries")), "repriced")
     return JobResult("track_record", history.append_actuals(rows, out))
 
 

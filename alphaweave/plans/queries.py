@@ -196,7 +196,8 @@ def _shortlists(spark, root):
                                            _t(spark, root, "portfolio_mandates")))
 
 
-def _candidates(spark, root):
+def scored_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Affordable names of every mandate with their prices and value scores."""
     return _kept(construct.affordable_candidates(_shortlists(spark, root),
                                                  _t(spark, root, "fact_security_snapshot"),
                                                  _t(spark, root, "portfolio_mandates")))
@@ -235,11 +236,11 @@ def covariance_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_covariance_pairs(spark: SparkSession, root: str) -> DataFrame:
     return covariance.missing_pairs(_t(spark, root, "fact_return_covariance"),
-                                    _candidates(spark, root))
+                                    scored_candidates(spark, root))
 
 
 def affordable_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _candidates(spark, root).drop("value_score")
+    return scored_candidates(spark, root).drop("value_score")
 
 
 # ---------------------------------------------------------------- graph
@@ -311,55 +312,15 @@ def _params(spark, root):
     return construct.mandate_params(_t(spark, root, "portfolio_mandates"))
 
 
-def _stand_in(spark, root):
-    """Stand-in weights proportional to value score over each mandate's candidates."""
-    return construct.score_weights(_candidates(spark, root))
-
-
-def clean_weights(spark: SparkSession, root: str) -> DataFrame:
-    w = construct.clean_weights(_stand_in(spark, root))
-    return w.select("portfolio_id", "ticker", "raw_weight", "weight")
-
-
-def portfolio_stats(spark: SparkSession, root: str) -> DataFrame:
-    return construct.portfolio_stats(_stand_in(spark, root),
-                                     _t(spark, root, "fact_return_covariance"),
-                                     _params(spark, root))
-
-
-def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
-    return construct.constraint_audit(_stand_in(spark, root), _params(spark, root))
-
-
-def optimality_gap(spark: SparkSession, root: str) -> DataFrame:
-    return construct.optimality_gap(_stand_in(spark, root),
-                                    _t(spark, root, "fact_return_covariance"),
-                                    _params(spark, root))
-
-
-def _floor(spark, root):
-    w = _stand_in(spark, root).withColumnRenamed("weight", "target_weight")
-    return construct.floor_allocation(w, _params(spark, root))
-
-
-def floor_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return _floor(spark, root).select("portfolio_id", "ticker", "target_weight", "price",
-                                      "shares", "dollar_amount", "leftover_cash")
-
-
-def share_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return construct.share_allocation(_floor(spark, root))
-
-
 def mandate_feasibility(spark: SparkSession, root: str) -> DataFrame:
-    return construct.mandate_feasibility(_candidates(spark, root),
+    return construct.mandate_feasibility(scored_candidates(spark, root),
                                          _t(spark, root, "fact_return_covariance"),
                                          _t(spark, root, "portfolio_mandates"))
 
 
 def optimal_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weights of every solvable mandate; the status of each is written beside them."""
-    inputs = (_candidates(spark, root), _t(spark, root, "fact_return_covariance"),
+    inputs = (scored_candidates(spark, root), _t(spark, root, "fact_return_covariance"),
               _t(spark, root, "portfolio_mandates"))
     status = stored(construct.mandate_feasibility(*inputs), "mandate-status")
     return construct.optimal_weights(*inputs, status)
@@ -506,7 +467,7 @@ def mandate_diversification(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_optimizer_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "optimizer")
-    result = jobs.optimizer_job(spark, root, out, RUN_TS, _candidates(spark, root))
+    result = jobs.optimizer_job(spark, root, out, RUN_TS, scored_candidates(spark, root))
     return jobs.read_plan(spark, result.tables["recommendation"]).select(
         "portfolio_id", "ticker", "target_weight", "price", "shares", "dollar_amount",
         "weight", "leftover_cash", "source", "as_of_date")
@@ -540,7 +501,7 @@ def track_record_history(spark: SparkSession, root: str) -> DataFrame:
 def plan_to_actuals_job(spark: SparkSession, root: str) -> DataFrame:
     """Every mandate's plan, taken as bought and priced at every delivery."""
     result = jobs.plan_to_actuals_job(spark, root, scratch_path(spark, "plan-history"), RUN_TS,
-                                      _candidates(spark, root))
+                                      scored_candidates(spark, root))
     return history.read_history(spark, result.tables["actuals"]).select(
         "portfolio_id", "refresh_day", "ticker", "target_weight", *track.ACTUALS_COLUMNS[2:])
 
@@ -548,7 +509,7 @@ def plan_to_actuals_job(spark: SparkSession, root: str) -> DataFrame:
 def mandate_errors(spark: SparkSession, root: str) -> DataFrame:
     """Why mandates got no portfolio; the portfolios of all others are written."""
     result = jobs.optimizer_job(spark, root, scratch_path(spark, "optimizer"), RUN_TS,
-                                _candidates(spark, root))
+                                scored_candidates(spark, root))
     return spark.read.parquet(result.tables["errors"]).select(
         "portfolio_id", "error", "tickers", "message")
 

@@ -156,7 +156,7 @@ def test_optimal_weights_laws_and_zero_gap(spark):
     w = q.optimal_weights(spark, root).cache()
     sums = w.groupBy("portfolio_id").agg(F.sum("weight").alias("s")).collect()
     assert sums and all(abs(r["s"] - 1) <= 1e-4 for r in sums)
-    cands = q._candidates(spark, root)
+    cands = q.scored_candidates(spark, root)
     ww = w.join(cands.select("portfolio_id", "ticker", "annualised_return"),
                 ["portfolio_id", "ticker"])
     params = q._params(spark, root)
@@ -172,3 +172,32 @@ def test_clean_weight_rounding(spark):
     df = spark.createDataFrame([(0.00009,), (0.123456,), (0.5,), (-0.00005,)], "weight double")
     got = [r["weight"] for r in construct.clean_weights(df).collect()]
     assert got == [0.12346, 0.5]
+
+
+def test_unfinished_optimum_is_no_answer():
+    mu, cov = [0.1, 0.2, 0.15], np.diag([0.04, 0.09, 0.05])
+    args = (mu, cov, ["A", "B", "C"], 0.6, 0.9, 0.02)
+    assert solver.max_sharpe(*args, max_iter=5) is None
+    assert solver.max_sharpe(*args).sum() == pytest.approx(1)
+
+
+def test_errors_name_what_each_mandate_lacks(spark):
+    names = spark.createDataFrame(
+        [(1, "AA", 0.1, 5.0), (1, "BB", None, 5.0), (2, "AA", 0.1, 5.0), (2, "BB", 0.2, 5.0), (2, "CC", 0.2, 5.0),
+         (4, "AA", 0.1, 5.0), (5, "AA", 0.1, 5.0), (5, "BB", 0.1, 5.0)],
+        "portfolio_id long, ticker string, annualised_return double, price double")
+    cov = spark.createDataFrame(
+        [(a, b, 0.1, 0.1, 0.1, 250) for a, b in [("AA", "AA"), ("AA", "BB"), ("BB", "BB"), ("AA", "CC")]],
+        "ticker_a string, ticker_b string, correlation double, covariance_daily double, "
+        "covariance_annual double, common_trading_days long")
+    status = spark.createDataFrame(
+        [(1, "too_few_candidates"), (2, "missing_covariance"), (3, "infeasible"), (4, "ok"), (5, "ok"), (6, "ok")],
+        "portfolio_id long, status string")
+    targets = spark.createDataFrame([(5, "AA", None), (5, "BB", 2.0), (6, "AA", 2.0)],
+                                    "portfolio_id long, ticker string, price double")
+    final = construct.final_status(status, targets)
+    got = {r.portfolio_id: (r.error, r.tickers) for r in
+           construct.mandate_errors(final, names, cov, targets).where("message <> ''").collect()}
+    # BB and CC lack their pair, and CC the pair with itself.
+    assert got == {1: ("too_few_candidates", ["AA"]), 2: ("missing_covariance", ["BB", "CC"]),
+                   3: ("infeasible", []), 4: ("not_solved", []), 5: ("missing_price", ["AA"])}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from alphaweave.operators import graph, graph_local
+from alphaweave.operators import covariance, graph, graph_local
 from alphaweave.plans import queries as q
 from tests import fixtures as fx
 
@@ -123,3 +123,24 @@ def test_community_laws(spark, method):
     assert list(sizes.index) == list(range(len(sizes)))
     assert all(np.diff(sizes.to_numpy()) <= 0)
     assert -0.5 <= table["modularity"].iloc[0] <= 1
+
+
+def test_wide_matrix_keeps_the_order_and_the_gaps(spark):
+    cov = spark.createDataFrame(
+        [("AA", "AA", 0.1), ("CC", "AA", 0.3), ("BB", "ZZ", 0.9)],
+        "ticker_a string, ticker_b string, covariance_annual double").selectExpr(
+        "*", "0d correlation", "0d covariance_daily", "1L common_trading_days")
+    rows = covariance.wide_matrix(cov, ["CC", "AA", "BB"]).collect()
+    assert [tuple(r) for r in rows] == [(0, "CC", None, 0.3, None), (1, "AA", 0.3, 0.1, None),
+                                        (2, "BB", None, None, None)]
+
+
+def test_community_exposure_of_a_known_portfolio(spark):
+    held = spark.createDataFrame(
+        [(1, "AA", 0.5, "recommendation"), (1, "BB", 0.25, "recommendation"), (1, "CC", 0.25, "recommendation"),
+         (1, "DD", 0.9, "manual")], "portfolio_id long, ticker string, target_weight double, source string")
+    groups = spark.createDataFrame([("AA", 0), ("BB", 0), ("DD", 1)], "ticker string, community_id long")
+    got = {tuple(r.tickers): (r.community_id, r.names, r.share, r.redundant, r.concentration)
+           for r in graph.community_exposure(held, groups).collect()}
+    spread = 0.75 ** 2 + 0.25 ** 2
+    assert got == {("AA", "BB"): (0, 2, 0.75, True, spread), ("CC",): (None, 1, 0.25, False, spread)}

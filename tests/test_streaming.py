@@ -9,6 +9,8 @@ import tempfile
 
 
 from alphaweave.operators import track
+from alphaweave.plans import jobs
+from alphaweave.session import stored
 from alphaweave.sources.tables import conform
 from alphaweave.streaming import ticks as ticks_stream
 
@@ -142,3 +144,20 @@ def test_one_tick_delivered_with_two_days_in_two_batches(spark):
             ticks_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMA), epoch, tables,
                                        _dim(spark), None)
         assert _stream_answer(spark, out) == _batch_answer(spark, sum(batches, []))
+
+
+def test_a_late_delivery_taken_in_twice_changes_nothing_more(spark):
+    # Invented trades: the late part repeats some of the first and adds others.
+    rows = _made_up_ticks(200, seed=5)
+    first, late = rows[:150], rows[130:]
+    out = tempfile.mkdtemp(prefix="ticks-late-")
+    tables, known = ticks_stream.TickTables(out), _dim(spark).select("ticker")
+    states = []
+    for epoch, part in enumerate([first, late, late]):
+        ticks_stream.process_batch(spark, spark.createDataFrame(part, SCHEMA), epoch, tables, known, None)
+        states.append(stored(tables.daily_bars(spark), "bars"))
+    changed = jobs.changed_closes(states[0], states[1]).collect()
+    assert changed and all(r.ticks_after != r.ticks_before or r.close_after != r.close_before for r in changed)
+    assert jobs.changed_closes(states[1], states[2]).count() == 0
+    assert sorted(map(tuple, states[1].select("ticker", "trade_day", "close_price").collect())) == sorted(
+        (r[0], r[1], r[5]) for r in _batch_answer(spark, first + late)[2])
