@@ -11,8 +11,6 @@ matrices and never listed, as a group can be as long as its text.
 from __future__ import annotations
 
 import hashlib
-import os
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -22,19 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from alphaweave.llm.bpe import gather
-from alphaweave.llm.pieces import distinct_pieces, slices, tidy
+from alphaweave.llm.bpe import gather, parse_ranks
+from alphaweave.llm.pieces import PATTERN, slices, tidy
 from alphaweave.llm.store import stored
 from alphaweave.llm.words import sum_by_text
 
 #: Bytes of text whose matrices a task holds at a time; a longer text stays whole.
 LOT_BYTES = 1 << 19
-#: Encoded words that a worker keeps for the next texts at most.
-HELD_WORDS = 200_000
 
 
 class Rows(NamedTuple):
@@ -79,40 +75,28 @@ def product(left: Rows, right: Rows) -> Rows:
 class Coders(NamedTuple):
     """Both tokenizers, the bytes of their tokens, and the text forms of token ids."""
 
-    first: Tokenizer
+    first: tiktoken.Encoding
     second: sentencepiece.SentencePieceProcessor
     first_bytes: pa.Array
     second_bytes: pa.Array
     names: pa.Array
-    words: dict[str, bytes]    #: ids of words that the first tokenizer has encoded
-
-
-def _plain_bytes() -> dict[str, int]:
-    """Byte of each character of a byte-level vocabulary: printable bytes stand for
-    themselves, the others for the characters from code point 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @cache
-def coders(tokenizer_json: str, piece_model: bytes) -> Coders:
-    """Tokenizers of a worker process."""
-    # Each task has one core and would gain nothing from threads.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    first = Tokenizer.from_str(tokenizer_json)
-    first.encode_special_tokens = True
+def coders(rank_file: bytes, piece_model: bytes) -> Coders:
+    """Tokenizers of a worker process, from the contents of their files."""
+    ranks = parse_ranks(rank_file.splitlines())
+    first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-    plain = _plain_bytes()
-    first_size, second_size = first.get_vocab_size(), second.get_piece_size()
-    first_bytes = [bytes(plain[c] for c in token) if all(c in plain for c in token) else token.encode()
-                   for token in (first.id_to_token(i) or "" for i in range(first_size))]
+    first_bytes = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        first_bytes[rank] = token
     second_bytes = [bytes([int(piece[3:-1], 16)]) if second.is_byte(i)
                     else piece.replace("▁", " ").encode()
-                    for i, piece in enumerate(map(second.id_to_piece, range(second_size)))]
-    names = [f"{i}{mark}".encode() for size, marks in ((first_size, ",|"), (second_size, ",;"))
-             for i in range(size) for mark in marks]
-    return Coders(first, second, *(pa.array(x, pa.binary()) for x in (first_bytes, second_bytes, names)), {})
+                    for i, piece in enumerate(map(second.id_to_piece, range(second.get_piece_size())))]
+    names = [f"{i}{mark}".encode() for table, marks in ((first_bytes, ",|"), (second_bytes, ",;"))
+             for i in range(len(table)) for mark in marks]
+    return Coders(first, second, *(pa.array(x, pa.binary()) for x in (first_bytes, second_bytes, names)))
 
 
 class Alignment(NamedTuple):
@@ -147,29 +131,16 @@ class Alignment(NamedTuple):
         return sum_by_text(found.values, np.diff(found.starts))
 
 
-def _encoded_by_word(texts: list[str], tools: Coders) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the first tokenizer and their number by text; a word is encoded once."""
-    words, places, counts = distinct_pieces(pa.array(texts, pa.string()))
-    words = words.to_pylist()
-    if len(tools.words) + len(words) > HELD_WORDS:
-        tools.words.clear()
-    new = [w for w in words if w not in tools.words]
-    for word, found in zip(new, tools.first.encode_batch_fast(new, add_special_tokens=False)):
-        tools.words[word] = array("I", found.ids).tobytes()
-    ids = gather(pa.array([tools.words[w] for w in words], pa.binary()), places, counts)
-    return (np.frombuffer(ids.buffers()[2], "<u4").astype(np.int64),
-            pc.binary_length(ids).to_numpy().astype(np.int64) // 4)
-
-
 def align(texts: pa.Array, tools: Coders) -> Alignment:
     """Encode the texts with both tokenizers, without special tokens and with a blank before
     each text. Null and empty texts have no tokens, nor has a text whose bytes the tokens of
     either tokenizer do not give back."""
     texts = [t or "" for t in texts.to_pylist()]
+    words = [tools.first.encode_to_numpy(f" {t}" if t else "", disallowed_special=()) for t in texts]
     pieces = tools.second.encode(texts, num_threads=1)
-    counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    found = [_encoded_by_word([f" {t}" if t else "" for t in texts], tools),
-             (np.fromiter(chain.from_iterable(pieces), np.int64, int(counts.sum())), counts)]
+    counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (words, pieces)]
+    found = [(np.concatenate([*words, np.zeros(0, np.uint32)]).astype(np.int64), counts[0]),
+             (np.fromiter(chain.from_iterable(pieces), np.int64, int(counts[1].sum())), counts[1])]
     whole = np.array([t != "" for t in texts], bool)
     lists = []
     for (flat, counts), table in zip(found, (tools.first_bytes, tools.second_bytes)):
@@ -202,14 +173,14 @@ def _nested(counts: np.ndarray, **columns: np.ndarray) -> pa.Array:
                                    list(columns)))
 
 
-def aligned_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+def aligned_tokens(documents: DataFrame, rank_file: bytes, piece_model: bytes) -> DataFrame:
     """Tokens and links of every document: ``doc_id``, ``first`` and ``second``.
 
     Both list the tokens as ``id`` and ``grp``, the number of the token's group. ``links`` has
     a row for each two tokens that overlap: their places ``a`` and ``b`` in the lists and the
     ``bytes`` they share. Documents are aligned as in ``align``; repeated rows stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, piece_model))
+    shared = documents.sparkSession.sparkContext.broadcast((rank_file, piece_model))
 
     @tidy
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +217,7 @@ def _listed_groups(found: Alignment, tools: Coders) -> pa.Array:
     return gather(tools.names, out, found.first_counts + found.second_counts)
 
 
-def alignment_digests(documents: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+def alignment_digests(documents: DataFrame, rank_file: bytes, piece_model: bytes) -> DataFrame:
     """What the alignment of every document comes to.
 
     ``n_a`` and ``n_b`` tokens form ``n_groups`` groups; ``n_links`` overlapping pairs end
@@ -255,8 +226,8 @@ def alignment_digests(documents: DataFrame, tokenizer_json: str, piece_model: by
     included. ``groups_sha256`` is a digest of the groups' ids, empty without tokens, and
     ``n_group_links`` the number of pairs within groups. Repeated rows count each time.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, piece_model))
-    width = coders(tokenizer_json, piece_model).second.get_piece_size()
+    shared = documents.sparkSession.sparkContext.broadcast((rank_file, piece_model))
+    width = coders(rank_file, piece_model).second.get_piece_size()
 
     @tidy
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ once per occurrence, so no word is a hot key, and no text is shuffled.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,16 @@ SHARDS = 1 << 10
 HELD_WORDS = 500_000
 
 
+def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
+    """Token bytes and ids of a rank file's lines (one base64 token and its id each)."""
+    pairs = [line.split() for line in lines if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a rank file (one base64 token and its id per line)."""
+    """Token bytes and ids of a rank file."""
     with open(path, "rb") as lines:
-        pairs = [line.split() for line in lines if line.strip()]
-    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+        return parse_ranks(lines)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:

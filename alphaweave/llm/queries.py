@@ -150,12 +150,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return maxscore.top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
-def token_alignment(spark: SparkSession, folder: str, tokenizer_file: str | None = None,
+def token_alignment(spark: SparkSession, folder: str, ranks_file: str | None = None,
                     piece_file: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary meet in every document."""
-    with open(tokenizer_file or _tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as config, \
+    with open(ranks_file or _tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks, \
             open(piece_file or _tokenizer_file("piece_bpe_32k.model"), "rb") as model:
-        return align.alignment_digests(_table(spark, folder, "documents"), config.read(), model.read())
+        return align.alignment_digests(_table(spark, folder, "documents"), ranks.read(), model.read())
 
 
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:

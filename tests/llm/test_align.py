@@ -28,6 +28,13 @@ def files():
         return config.read(), model.read()
 
 
+@pytest.fixture(scope="module")
+def coded(files):
+    """The operator's inputs: the first vocabulary as ranks, whose results must be the same."""
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "rb") as ranks:
+        return ranks.read(), files[1]
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     rng = random.Random(4)
@@ -55,7 +62,7 @@ def _tokens(text, files):
     return out if text and all(data == whole for _, _, data in out) else [([], [], b"")] * 2
 
 
-def test_digests_equal_plain_loops(spark, documents, files):
+def test_digests_equal_plain_loops(documents, files, coded):
     want, pairs = {}, Counter()
     for row in documents.collect():
         (a, a_ends, _), (b, b_ends, _) = _tokens(row.text or "", files)
@@ -76,7 +83,7 @@ def test_digests_equal_plain_loops(spark, documents, files):
         want[row.doc_id] = [len(a), len(b), len(groups), links, listed, inside]
         pairs.update(links)
     most = {y: max(n for (_, z), n in pairs.items() if z == y) for _, y in pairs}
-    got = align.alignment_digests(documents, *files).collect()
+    got = align.alignment_digests(documents, *coded).collect()
     assert len(got) == len(want)
     for r in got:
         n_a, n_b, n_groups, links, listed, inside = want[r.doc_id]
@@ -84,12 +91,12 @@ def test_digests_equal_plain_loops(spark, documents, files):
             n_a, n_b, n_groups, len(links), listed, inside)
         assert r.count_sum == sum(pairs[x] for x in links)
         assert r.n_best == sum(pairs[x] == most[x[1]] for x in links)
-    assert align.alignment_digests(documents.limit(0), *files).count() == 0
+    assert align.alignment_digests(documents.limit(0), *coded).count() == 0
 
 
-def test_links_share_the_bytes_they_state(documents, files):
+def test_links_share_the_bytes_they_state(documents, files, coded):
     texts = {r.doc_id: r.text for r in documents.collect()}
-    for r in align.aligned_tokens(documents, *files).collect():
+    for r in align.aligned_tokens(documents, *coded).collect():
         (a, a_ends, _), (b, b_ends, _) = _tokens(texts[r.doc_id] or "", files)
         assert [t.id for t in r.first] == a and [t.id for t in r.second] == b
         overlap = Counter()
