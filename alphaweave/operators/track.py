@@ -124,8 +124,8 @@ def reprice_runs(holdings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     # One row per day of the calendar.
     runs = deliveries.groupBy(utc_day("delivered_at").alias("day")).agg(
-        F.max("delivered_at").alias("run"))
-    last = F.array(*[F.struct(F.lit(r["day"]).alias("day"), F.lit(r["run"]).alias("run"))
+        F.unix_micros(F.max("delivered_at")).alias("run"))
+    last = F.array(*[F.struct(F.lit(r["day"]).alias("day"), F.timestamp_micros(F.lit(r["run"])).alias("run"))
                      for r in runs.orderBy("day").collect()])
     held = recommended_holdings(holdings)
     bought = utc_day("as_of_date")
