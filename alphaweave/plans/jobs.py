@@ -24,7 +24,7 @@ from alphaweave.operators.covariance import pair_correlations, restrict_to
 from alphaweave.plans import history
 from alphaweave.session import stored
 from alphaweave.sources.tables import read_table
-from alphaweave.streaming import ticks
+from alphaweave.streaming import arrivals, ticks
 
 SHORTLIST_COLUMNS = ("ticker", "sector", "industry", "market_index", "pe_ratio_ttm",
                      "price_to_book", "return_on_equity", "eps_ttm", "annualised_return",
@@ -369,6 +369,20 @@ def late_tick_backfill_job(spark: SparkSession, inputs: str, out: str) -> JobRes
     return JobResult("late_tick_backfill", {"changes": path, "closes": tables.bars})
 
 
+def tick_lag_job(spark: SparkSession, inputs: str, out: str) -> JobResult:
+    """Stream both deliveries of trades, one arrival day per batch, and keep each day's figures."""
+    feed = read_table(spark, inputs, "price_ticks").unionByName(read_table(spark, inputs, "price_ticks_late"))
+    days = arrivals.split_by_arrival(feed, f"{out}/days")
+    stream = arrivals.start_arrival_stream(spark, f"{out}/arrived", out, read_table(spark, inputs, "dim_security"))
+    try:
+        for day in days:
+            arrivals.hand_over(spark, day, f"{out}/arrived")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return JobResult("tick_lag", {"figures": out})
+
+
 def screen_roundtrip(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
                      floors: dict[str, float]) -> DataFrame:
     """Run the value screen once per score floor into the same tables and read both back.

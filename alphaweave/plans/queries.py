@@ -19,6 +19,7 @@ from alphaweave.operators import construct, contracts, covariance, graph, model,
 from alphaweave.plans import history, jobs
 from alphaweave.session import checkpoint_root, scratch_path, stored
 from alphaweave.sources.tables import read_raw, read_table, table_path
+from alphaweave.streaming import arrivals
 from alphaweave.streaming import ticks as ticks_stream
 
 # Run timestamp used by the registered job queries, so that reruns agree.
@@ -543,6 +544,12 @@ def late_tick_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(result.tables["changes"])
 
 
+def tick_stream_lag(spark: SparkSession, root: str) -> DataFrame:
+    """What each arrival day of the trade feed brought: rows, clean and bad ticks, revised days."""
+    result = jobs.tick_lag_job(spark, root, scratch_path(spark, "tick-lag"))
+    return arrivals.day_figures(spark, result.tables["figures"])
+
+
 def screen_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """What the value screen's tables hold after a usual run and after one without a shortlist."""
     return jobs.screen_roundtrip(spark, root, scratch_path(spark, "roundtrip"), RUN_TS,
