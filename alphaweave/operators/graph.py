@@ -267,21 +267,24 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame,
     Each round every node in a hashed half of the nodes moves to the
     neighbouring community with the largest modularity gain, if positive.
     Moves follow edges, so a label never leaves its connected component.
-    Ends when each half in turn has raised modularity by less than ``least_gain``.
+    Ends when each half in turn has raised modularity by less than ``least_gain``, and
+    returns the best partition it met. An edge from a node to itself counts towards the
+    node's degree and never towards a move.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     parts = _loop_partitions(spark, edges)
-    adj = _loop_input(both_directions(edges).select("src", "dst", "weight"), parts, "src")
+    ends = _loop_input(both_directions(edges).select("src", "dst", "weight"), parts, "src")
+    adj = ends.where(F.col("src") != F.col("dst"))
     m = edges.agg(F.sum("weight")).first()[0] or 0.0
-    deg = (adj.groupBy(F.col("src").alias("ticker")).agg(F.sum("weight").alias("k")))
+    deg = (ends.groupBy(F.col("src").alias("ticker")).agg(F.sum("weight").alias("k")))
     state = (nodes.select("ticker").join(deg, "ticker", "left")
              .select("ticker", F.col("ticker").alias("community"),
                      F.coalesce(F.col("k"), F.lit(0.0)).alias("k")))
     state = _cut(state, 0)
     if m <= 0:
         return state.select("ticker", "community")
-    quiet, last = 0, -1.0
+    quiet, last, found = 0, -1.0, state
     for rnd in itertools.count(1):
         tot = state.groupBy("community").agg(F.sum("k").alias("tot"))
         links = (adj.join(state.select(F.col("ticker").alias("dst"), F.col("community").alias("c")),
@@ -308,10 +311,46 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame,
         state = new.drop("old")
         score = modularity(state.select("ticker", F.col("community").alias("community_id")), edges).first()["modularity"]
         quiet = quiet + 1 if score - last < least_gain else 0
-        last = max(last, score)
+        if score > last:
+            last, found = score, state
         if quiet >= 2:
             break
-    return state.select("ticker", "community")
+    return found.select("ticker", "community")
+
+
+def contracted_edges(edges: DataFrame, assign: DataFrame) -> DataFrame:
+    """The graph whose nodes are the communities: summed weights between and within them."""
+    side = assign.select("ticker", "community")
+    ends = (edges.select("ticker_a", "ticker_b", "weight")
+            .join(side.toDF("ticker_a", "ca"), "ticker_a").join(side.toDF("ticker_b", "cb"), "ticker_b"))
+    return (ends.groupBy(F.least("ca", "cb").alias("ticker_a"), F.greatest("ca", "cb").alias("ticker_b"))
+            .agg(F.sum("weight").alias("weight")).withColumn("correlation", F.lit(None).cast("double")))
+
+
+def multilevel_communities(nodes: DataFrame, edges: DataFrame,
+                           least_gain: float = 1e-6) -> DataFrame:
+    """Local moves, then the same among whole communities, as long as modularity rises.
+
+    Each level contracts the communities found so far into single nodes, so that they can join
+    each other, which moves of single nodes cannot do. No level holds a component in one task, and
+    a level that gains less than ``least_gain`` is dropped: the result is never worse than the
+    first level's.
+    """
+    def score(level: DataFrame, of: DataFrame) -> float:
+        return modularity(level.withColumnRenamed("community", "community_id"), of).first()["modularity"]
+
+    level = local_moving_communities(nodes, edges, least_gain)
+    assign, best = level, score(level, edges)
+    while True:
+        edges = stored(contracted_edges(edges, level), "graph-level")
+        level = local_moving_communities(
+            level.select(F.col("community").alias("ticker")).distinct(), edges, least_gain)
+        reached = score(level, edges)
+        if reached - best < least_gain:
+            return assign
+        best = reached
+        assign = stored(assign.join(level.toDF("community", "joined"), "community").select(
+            "ticker", F.col("joined").alias("community")), "graph-level")
 
 
 def number_communities(assign: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -363,7 +402,7 @@ def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merge depends on the global edge weight m and on that component alone;
     so each component is solved in its own task with the global m. For a graph
     with a component that one task cannot hold, call
-    ``local_moving_communities`` instead.
+    ``multilevel_communities`` instead.
     """
     comps = connected_components(nodes, edges).select("ticker", "component")
     m = edges.agg(F.sum("weight")).first()[0] or 0.0

@@ -300,9 +300,9 @@ def communities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def communities_local_moving(spark: SparkSession, root: str) -> DataFrame:
-    """Communities by parallel local moves over the whole graph, with modularity."""
+    """Communities by parallel local moves of names, then of whole communities, with modularity."""
     nodes, edges = _graph(spark, root)
-    moved = graph.local_moving_communities(nodes, edges).withColumn(
+    moved = graph.multilevel_communities(nodes, edges).withColumn(
         "method", F.lit("local_moving"))
     return graph.community_table(nodes, edges, moved)
 

@@ -108,7 +108,7 @@ def test_community_laws(spark, method):
     if method == "greedy":
         assign = graph.communities(nodes, edges)
     else:
-        assign = graph.local_moving_communities(nodes, edges).withColumn("method", F.lit(method))
+        assign = graph.multilevel_communities(nodes, edges).withColumn("method", F.lit(method))
     table = graph.community_table(nodes, edges, assign).toPandas()
     comps = graph.connected_components(nodes, edges).toPandas().set_index("ticker")
     deg = graph.degrees(nodes, edges).toPandas().set_index("ticker")["degree"]
@@ -125,6 +125,35 @@ def test_community_laws(spark, method):
     assert -0.5 <= table["modularity"].iloc[0] <= 1
 
 
+def _modularity(labels, edges):
+    """Modularity from its definition: weight within communities less what chance would put there."""
+    total, degree = sum(w for _, _, w in edges), {}
+    for a, b, w in edges:
+        degree[a], degree[b] = degree.get(a, 0) + w, degree.get(b, 0) + w
+    within = sum(w for a, b, w in edges if labels[a] == labels[b])
+    chance = sum(degree[a] * degree[b] for a in degree for b in degree if labels[a] == labels[b])
+    return within / total - chance / (2 * total) ** 2
+
+
+def test_communities_join_beyond_single_moves(spark):
+    # A chain of 48 names, a separate pair and a name without links.
+    names = [f"N{i:02d}" for i in range(51)]
+    rows = [(names[i], names[i + 1], 1.0) for i in range(47)] + [(names[48], names[49], 0.5)]
+    nodes = spark.createDataFrame([(n,) for n in names], "ticker string")
+    edges = spark.createDataFrame([(*r, r[2]) for r in rows],
+                                  "ticker_a string, ticker_b string, weight double, correlation double")
+    one = dict(map(tuple, graph.local_moving_communities(nodes, edges).collect()))
+    more = dict(map(tuple, graph.multilevel_communities(nodes, edges).select("ticker", "community").collect()))
+    assert set(one) == set(more) == set(names)
+    assert _modularity(more, rows) > _modularity(one, rows) + 0.01
+    assert more["N48"] == more["N49"] not in {more[n] for n in names[:48]} and more["N50"] == "N50"
+    table = graph.community_table(nodes, edges, spark.createDataFrame(
+        [(*r, "m") for r in more.items()], "ticker string, community string, method string"))
+    assert abs(table.first()["modularity"] - _modularity(more, rows)) < 1e-9
+    assert graph.multilevel_communities(nodes, edges.limit(0)).count() == len(names)
+    assert graph.multilevel_communities(nodes.limit(0), edges.limit(0)).count() == 0
+
+
 def test_wide_matrix_keeps_the_order_and_the_gaps(spark):
     cov = spark.createDataFrame(
         [("AA", "AA", 0.1), ("CC", "AA", 0.3), ("BB", "ZZ", 0.9)],
