@@ -3,8 +3,9 @@
 Vectors are documents whose terms are the components. A term adds to a query's score at most
 what its largest and smallest value in a shard allow. Terms whose bounds together cannot
 lift a vector into the top k are non-essential: the others' postings are traversed first,
-and only vectors that can still compete are probed for the rest. Every pair of a query block
-and a shard is a task's unit of work; the shards' best are merged per query.
+and only vectors that can still compete are probed for the rest. Neighbouring shards, and
+neighbouring query blocks, form tiles of bounded size. Each pair of tiles is a unit of work that
+merges its shards' best per query, so a block is copied once per tile of the other side.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from alphaweave.llm.store import stored
 
 SHARD_ROWS = 4096
+#: Size of the blocks that travel together; a single longer block travels alone.
+TILE_BYTES = 16 << 20
 #: Vectors scored in full before any bound is known.
 FIRST_ROWS = 256
 
@@ -99,6 +102,19 @@ def _blocks(vectors: DataFrame, label: str) -> DataFrame:
         pack, "width int, block long, ids binary, data binary"), label)
 
 
+def _tiled(blocks: DataFrame) -> DataFrame:
+    """Blocks with the number of their tile: neighbours of one length, up to ``TILE_BYTES``."""
+    together = F.greatest(F.lit(1), F.floor(F.lit(TILE_BYTES) / (F.col("width") * 8 * SHARD_ROWS)))
+    return blocks.withColumn("tile", F.col("block") - F.pmod("block", together))
+
+
+def _meeting(blocks: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
+    """Each block once for every tile of the other side that holds vectors of its length."""
+    tiles = others.groupBy("width").agg(F.collect_set("tile").alias("tiles"))
+    return blocks.join(tiles, "width").select(
+        "width", F.col("tile").alias(own), F.explode("tiles").alias(other), "ids", "data")
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query, ties to the smaller id.
 
@@ -114,44 +130,43 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return table.select(F.col("vec_id").cast("long"), F.col("embedding").cast(
             "array<double>")).where("vec_id is not null and size(embedding) > 0").where(finite)
 
-    shards = _blocks(valid(vectors), "shards")
-    asked = _blocks(valid(queries).dropDuplicates(["vec_id"]), "queries")
-    # Every query block has to meet every shard of its width: each pair of blocks is a key of
-    # its own, so the work spreads evenly however many vectors are alike.
-    numbers = shards.groupBy("width").agg(F.collect_list("block").alias("shards"))
-    others = asked.groupBy("width").agg(F.collect_list("block").alias("queries"))
-    left = asked.join(numbers, "width").select(
-        F.explode("shards").alias("shard"), F.col("block").alias("query"), "width",
-        F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    right = shards.join(others, "width").select(
-        F.explode("queries").alias("query"), F.col("block").alias("shard"), "ids", "data")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for width, query_ids, query_data, ids, data in zip(*(c for c in batch.columns)):
-                width = width.as_py()
-                names = np.frombuffer(ids.as_buffer(), np.int64)
-                terms = np.ascontiguousarray(
-                    np.frombuffer(data.as_buffer(), np.float64).reshape(-1, width).T)
-                low, high = terms.min(axis=1), terms.max(axis=1)
-                out = []
-                for name, query in zip(np.frombuffer(query_ids.as_buffer(), np.int64),
-                                       np.frombuffer(query_data.as_buffer(), np.float64).reshape(-1, width)):
-                    # As many more than asked for as the shard has rows of the query's own id.
-                    own = int(np.count_nonzero(names == name))
-                    at, score = search_shard(query, terms, low, high, k + own)
-                    other = names[at] != name
-                    at, score = at[other], score[other]
-                    best = np.lexsort((names[at], -score))[:k]
-                    out.append((np.full(len(best), name), names[at[best]], score[best]))
-                found = [np.concatenate(x) for x in zip(*out)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[0]), pa.array(found[1]), pa.array(found[2].astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
-
-    found = left.join(right, ["query", "shard"]).select(
-        "width", "query_ids", "query_data", "ids", "data").mapInArrow(
-        search, "query_id long, vec_id long, score long")
+    shards = _tiled(_blocks(valid(vectors), "shards"))
+    asked = _tiled(_blocks(valid(queries).dropDuplicates(["vec_id"]), "queries"))
+
+    def search(query_blocks: pa.Table, shard_blocks: pa.Table) -> pa.Table:
+        asking, best = [], []
+        for width, ids, data in zip(*(query_blocks[c] for c in ("width", "ids", "data"))):
+            asking += zip(np.frombuffer(ids.as_buffer(), np.int64),
+                          np.frombuffer(data.as_buffer(), np.float64).reshape(-1, width.as_py()))
+        for width, ids, data in zip(*(shard_blocks[c] for c in ("width", "ids", "data"))):
+            names = np.frombuffer(ids.as_buffer(), np.int64)
+            terms = np.ascontiguousarray(
+                np.frombuffer(data.as_buffer(), np.float64).reshape(-1, width.as_py()).T)
+            low, high = terms.min(axis=1), terms.max(axis=1)
+            for i, (name, query) in enumerate(asking):
+                # As many more than asked for as the shard has rows of the query's own id.
+                own = int(np.count_nonzero(names == name))
+                at, score = search_shard(query, terms, low, high, k + own)
+                other = names[at] != name
+                found, score = names[at[other]], score[other]
+                if i < len(best):
+                    found, score = np.append(best[i][0], found), np.append(best[i][1], score)
+                top = np.lexsort((found, -score))[:k]
+                kept = found[top], score[top]
+                if i < len(best):
+                    best[i] = kept
+                else:
+                    best.append(kept)
+        sizes = [len(found) for found, _ in best]
+        return pa.table({
+            "query_id": np.repeat(np.array([name for name, _ in asking[:len(best)]], np.int64), sizes),
+            "vec_id": np.concatenate([np.empty(0, np.int64), *(found for found, _ in best)]),
+            "score": np.concatenate([np.empty(0), *(score for _, score in best)]).astype(np.int64)})
+
+    pair = ["width", "shard_tile", "query_tile"]
+    left = _meeting(asked, shards, "query_tile", "shard_tile").groupBy(*pair)
+    right = _meeting(shards, asked, "shard_tile", "query_tile").groupBy(*pair)
+    found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

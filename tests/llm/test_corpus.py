@@ -208,7 +208,7 @@ def test_fingerprints_follow_edits(spark):
     assert merkle.compare_versions(docs.limit(0), ("edited",)).count() == 0
 
 
-def test_top_k_equals_brute_force(spark, monkeypatch):
+def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     data = np.repeat(rng.normal(size=(700, 12)), 2, axis=0)
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
@@ -225,6 +225,21 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert sorted(found) == [(k + 1, i, score[i]) for k, i in enumerate(best)]
 
 
+@pytest.mark.parametrize("tile_bytes", [1, maxscore.TILE_BYTES])
+def test_top_k_merges_the_shards_of_a_tile(spark, monkeypatch, tile_bytes):
+    monkeypatch.setattr(maxscore, "TILE_BYTES", tile_bytes)
+    data = np.random.default_rng(9).integers(-3, 4, size=(2 * maxscore.SHARD_ROWS + 700, 6)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)],
+                                    "vec_id long, embedding array<double>").coalesce(1)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score)
+           for r in maxscore.top_k(vectors, vectors.where("vec_id % 1000 = 0")).collect()}
+    assert len(got) == 5 * len(data[::1000])
+    for q in range(0, len(data), 1000):
+        score = 65536 * (data @ data[q])
+        best = [i for i in np.lexsort((np.arange(len(score)), -score)) if i != q][:5]
+        assert [got[q, n + 1] for n in range(5)] == [(i, score[i]) for i in best]
+
+
 def test_top_k_is_full_where_the_own_id_is_repeated(spark):
     rows = [(0, [9.0, 1.0])] * 4 + [(i, [1.0, float(i)]) for i in range(1, 8)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
