@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alphaweave.operators import construct, contracts, graph, returns, screen, track
+from alphaweave.operators import construct, contracts, graph, rebalance, returns, screen, track
 from alphaweave.operators.covariance import pair_correlations, restrict_to
 from alphaweave.plans import history
 from alphaweave.session import stored
@@ -145,17 +145,19 @@ def write_mandate_graphs(shortlists: DataFrame, cov: DataFrame, mandates: DataFr
 
 
 def optimizer_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
-                  candidates: DataFrame, exclude: DataFrame | None = None) -> JobResult:
+                  candidates: DataFrame, exclude: DataFrame | None = None,
+                  mandates: DataFrame | None = None) -> JobResult:
     """Weights, whole-share orders and statuses for every mandate.
 
     Plans are written partitioned by run, so a rerun replaces only its own
     run and never a plan written (and possibly purchased) earlier.
     ``exclude`` lists portfolio ids whose plan is frozen and must not be
-    re-planned. A mandate that cannot be met does not stop the others: the table ``errors``
+    re-planned. ``mandates`` are by default those of the inputs. A mandate that cannot be met does not stop the others: the table ``errors``
     says why it has no portfolio.
     """
     cov = read_table(spark, inputs, "fact_return_covariance")
-    mandates = read_table(spark, inputs, "portfolio_mandates")
+    if mandates is None:
+        mandates = read_table(spark, inputs, "portfolio_mandates")
     if exclude is not None:
         candidates = candidates.join(exclude, "portfolio_id", "left_anti")
         mandates = mandates.join(exclude, "portfolio_id", "left_anti")
@@ -320,6 +322,26 @@ def plan_to_actuals_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.d
     return JobResult("plan_to_actuals", plan.tables | tracked.tables, plan.counts)
 
 
+def rebalance_job(spark: SparkSession, inputs: str, out: str, run_ts: dt.datetime,
+                  shortlists: DataFrame) -> JobResult:
+    """Plan every purchased portfolio anew at its present value and write the orders that get it there.
+
+    The new plan lies in a folder of its own: the frozen plan and its track record stay as they are.
+    """
+    holdings = read_table(spark, inputs, "portfolio_holdings")
+    snapshot = read_table(spark, inputs, "fact_security_snapshot")
+    held = stored(rebalance.held_shares(holdings, snapshot), "held")
+    values = stored(rebalance.present_value(holdings, held), "values")
+    mandates = stored(read_table(spark, inputs, "portfolio_mandates").drop("budget").join(
+        values.select("portfolio_id", F.col("value").alias("budget")), "portfolio_id"), "mandates")
+    candidates = stored(construct.affordable_candidates(shortlists, snapshot, mandates), "candidates")
+    plan = optimizer_job(spark, inputs, f"{out}/rebalance", run_ts, candidates, mandates=mandates)
+    orders = f"{out}/rebalance/orders/run_id={_run_stamp(run_ts)}"
+    _overwrite(rebalance.share_orders(
+        held, values, read_plan(spark, plan.tables["recommendation"], run_ts)), orders)
+    return JobResult("rebalance", plan.tables | {"orders": orders}, plan.counts)
+
+
 def closes_of(spark: SparkSession, inputs: str) -> DataFrame:
     """Daily bars of the whole tick feed."""
     return track.daily_bars(track.valid_ticks(track.resolve_ticks(

@@ -507,6 +507,12 @@ def plan_to_actuals_job(spark: SparkSession, root: str) -> DataFrame:
         "portfolio_id", "refresh_day", "ticker", "target_weight", *track.ACTUALS_COLUMNS[2:])
 
 
+def rebalance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share orders that turn every purchased portfolio into a new plan at its present value."""
+    result = jobs.rebalance_job(spark, root, scratch_path(spark, "rebalance"), RUN_TS, _shortlists(spark, root))
+    return spark.read.parquet(result.tables["orders"])
+
+
 def mandate_errors(spark: SparkSession, root: str) -> DataFrame:
     """Why mandates got no portfolio; the portfolios of all others are written."""
     result = jobs.optimizer_job(spark, root, scratch_path(spark, "optimizer"), RUN_TS,
