@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaweave.functions import measures
-from alphaweave.operators import construct, contracts, covariance, graph, model, screen, track
+from alphaweave.operators import (attribution, construct, contracts, covariance, graph, model, screen,
+                                  track)
 from alphaweave.plans import history, jobs
 from alphaweave.session import checkpoint_root, scratch_path, stored
 from alphaweave.sources.tables import read_raw, read_table, table_path
@@ -544,6 +545,13 @@ def portfolio_outcome(spark: SparkSession, root: str) -> DataFrame:
                                    _t(spark, root, "fact_return_covariance"))
 
 
+def performance_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchased portfolio against its index universe: effects of sector weights and of names."""
+    return attribution.sector_attribution(
+        track.daily_bars(_ticks(spark, root)), _t(spark, root, "dim_security"),
+        _t(spark, root, "fact_security_snapshot"), _t(spark, root, "portfolio_mandates"), _holdings(spark, root))
+
+
 def late_tick_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Every daily close that the late delivery of trades changes."""
     result = jobs.late_tick_backfill_job(spark, root, scratch_path(spark, "late-ticks"))
