@@ -181,6 +181,20 @@ def test_unfinished_optimum_is_no_answer():
     assert solver.max_sharpe(*args).sum() == pytest.approx(1)
 
 
+def test_a_mandate_without_an_answer_does_not_stop_the_others(spark):
+    cands, cov, mandates = _fixture_problem(spark, 0.20, 0.40)
+    both = mandates.union(mandates.withColumn("portfolio_id", F.lit(2).cast("bigint")))
+    # Made up: the names of the second mandate have variances below zero, so it has no optimum.
+    odd = F.concat(F.lit("odd"), F.col("ticker"))
+    second = cands.withColumn("portfolio_id", F.lit(2).cast("bigint")).withColumn("ticker", odd)
+    names = second.select("ticker").distinct()
+    bad = names.select(F.col("ticker").alias("ticker_a")).join(
+        names.select(F.col("ticker").alias("ticker_b"))).where("ticker_a <= ticker_b").withColumn(
+        "covariance_annual", F.when(F.col("ticker_a") == F.col("ticker_b"), -1.0).otherwise(0.0))
+    got = construct.optimal_weights(cands.union(second), cov.unionByName(bad, allowMissingColumns=True), both)
+    assert {r.portfolio_id for r in got.collect()} == {1}
+
+
 def test_errors_name_what_each_mandate_lacks(spark):
     names = spark.createDataFrame(
         [(1, "AA", 0.1, 5.0), (1, "BB", None, 5.0), (2, "AA", 0.1, 5.0), (2, "BB", 0.2, 5.0), (2, "CC", 0.2, 5.0),
