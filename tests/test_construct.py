@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -195,6 +196,15 @@ def test_a_mandate_without_an_answer_does_not_stop_the_others(spark):
     assert {r.portfolio_id for r in got.collect()} == {1}
 
 
+def test_caps_that_force_a_return_below_the_risk_free_rate():
+    mu, cov, sectors = [0.05, -0.1, -0.2, -0.3], np.diag([0.04, 0.09, 0.01, 0.16]), ["A", "B", "C", "D"]
+    w = solver.max_sharpe(mu, cov, sectors, 0.5, 0.5, 0.02)
+    # Each corner of these caps holds two names at one half.
+    corners = [np.array([0.5 * (i in pair) for i in range(4)]) for pair in itertools.combinations(range(4), 2)]
+    assert solver.sharpe(w, mu, cov, 0.02) == pytest.approx(max(solver.sharpe(c, mu, cov, 0.02) for c in corners))
+    assert w.sum() == pytest.approx(1) and w.max() <= 0.5
+
+
 def test_errors_name_what_each_mandate_lacks(spark):
     names = spark.createDataFrame(
         [(1, "AA", 0.1, 5.0), (1, "BB", None, 5.0), (2, "AA", 0.1, 5.0), (2, "BB", 0.2, 5.0), (2, "CC", 0.2, 5.0),
