@@ -59,3 +59,16 @@ def test_an_empty_feed_has_no_days(spark, names):
     assert arrivals.split_by_arrival(spark.createDataFrame([], SCHEMA), f"{out}/days") == []
     arrivals.start_arrival_stream(spark, f"{out}/arrived", out, names, available_now=True).awaitTermination()
     assert _figures(spark, out) == []
+
+
+def test_a_small_feed_keeps_its_state_in_one_partition(spark, names):
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert arrivals.state_partitions(spark, 0) == arrivals.state_partitions(spark, 300_000) == 1
+    assert arrivals.state_partitions(spark, 10 ** 12) == most
+    out = scratch_path(spark, "arrivals")
+    for day in arrivals.split_by_arrival(spark.createDataFrame(FEED, SCHEMA), f"{out}/days"):
+        arrivals.hand_over(spark, day, f"{out}/arrived")
+    stream = arrivals.start_arrival_stream(spark, f"{out}/arrived", out, names, available_now=True, partitions=1)
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 1
+    assert _figures(spark, out) == DAYS
