@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alphaweave.operators import contracts
-from alphaweave.plans import jobs
+from alphaweave.plans import jobs, queries
 from alphaweave.session import scratch_path
 from alphaweave.sources.tables import conform
 from tests import fixtures as fx
@@ -65,6 +65,19 @@ def test_no_feasible_mandate_gives_an_empty_plan(spark):
     assert jobs.read_plan(spark, f"{out}/portfolio_recommendation").count() == 0
 
 
+# One name returns more than the second mandate's risk-free rate, but no mix that its caps allow does.
+HARD_TO_MEET = [(1, 5000.0, 10, 0.0, *CAPS), (2, 5000.0, 10, 0.0, 0.5, 0.2, 0.4, 0.125)]
+
+
+def test_a_mandate_that_caps_hold_below_the_risk_free_rate_gets_its_orders(spark):
+    inputs, out = _inputs(spark, HARD_TO_MEET), scratch_path(spark, "job-outputs")
+    result = jobs.optimizer_job(spark, inputs, out, RUN, queries.scored_candidates(spark, inputs))
+    money = jobs.read_plan(spark, result.tables["recommendation"], RUN).groupBy("portfolio_id").agg(
+        F.sum("dollar_amount") + F.max("leftover_cash"))
+    assert result.counts == {"ok": 2}
+    assert dict(map(tuple, money.collect())) == {1: pytest.approx(5000), 2: pytest.approx(5000)}
+
+
 def test_a_failed_step_ends_the_run(spark):
     inputs = _inputs(spark, [(1, 5000.0, 10, 0.0, *CAPS)])
     dim = fx.dim_security(spark)
