@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alphaweave.operators import contracts
-from alphaweave.plans import jobs, queries
+from alphaweave.plans import history, jobs, queries
 from alphaweave.session import scratch_path
 from alphaweave.sources.tables import conform
 from tests import fixtures as fx
@@ -78,6 +78,18 @@ def test_a_mandate_that_caps_hold_below_the_risk_free_rate_gets_its_orders(spark
     assert dict(map(tuple, money.collect())) == {1: pytest.approx(5000), 2: pytest.approx(5000)}
 
 
+def test_every_written_plan_is_tracked_also_that_of_a_mandate_hard_to_meet(spark):
+    inputs, out = _inputs(spark, HARD_TO_MEET), scratch_path(spark, "job-outputs")
+    days = [F.lit(RUN + dt.timedelta(days=d)).cast("timestamp") for d in (1, 2)]
+    fx.snapshot(spark).withColumn("delivered_at", F.explode(F.array(*days))).select(
+        "ticker", "delivered_at", "pe_ratio_ttm", "eps_ttm").write.parquet(f"{inputs}/snapshot_deliveries.parquet")
+    result = jobs.plan_to_actuals_job(spark, inputs, out, RUN, queries.scored_candidates(spark, inputs))
+    plan = jobs.read_plan(spark, result.tables["recommendation"], RUN).select("portfolio_id", "ticker", "shares")
+    tracked = history.read_history(spark, result.tables["actuals"]).select(*plan.columns)
+    assert {r.portfolio_id for r in plan.collect()} == {1, 2}
+    assert sorted(tracked.collect()) == sorted(plan.collect() * 2)
+
+
 def test_a_failed_step_ends_the_run(spark):
     inputs = _inputs(spark, [(1, 5000.0, 10, 0.0, *CAPS)])
     dim = fx.dim_security(spark)
