@@ -161,3 +161,16 @@ def test_a_late_delivery_taken_in_twice_changes_nothing_more(spark):
     assert jobs.changed_closes(states[1], states[2]).count() == 0
     assert sorted(map(tuple, states[1].select("ticker", "trade_day", "close_price").collect())) == sorted(
         (r[0], r[1], r[5]) for r in _batch_answer(spark, first + late)[2])
+
+
+def test_daily_bars_order_trades_by_time_then_id_without_a_sort(spark):
+    noon = dt.datetime(2026, 6, 1, 12, tzinfo=UTC)
+    # Invented trades: three at one instant.
+    rows = [(-5, 3.0, noon), (7, 4.0, noon), (2 ** 40, 2.0, noon), (1, 9.0, noon - dt.timedelta(seconds=1))]
+    trades = spark.createDataFrame(rows, "tick_id bigint, price double, ts timestamp").selectExpr(
+        "*", "'AAA' AS ticker", "DATE'2026-06-01' AS trade_day", "10L AS size")
+    bars = track.daily_bars(trades)
+    assert bars.select("open_price", "high_price", "low_price", "close_price", "ticks", "volume").first() == (
+        9.0, 9.0, 2.0, 2.0, 4, 40)
+    assert track.daily_bars(trades.where("price < 9")).first()["open_price"] == 3.0
+    assert "Sort" not in bars._jdf.queryExecution().executedPlan().toString()
