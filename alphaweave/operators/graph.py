@@ -121,6 +121,14 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
 
 ROWS_PER_LOOP_PARTITION = 2_000_000
 
+#: Up to so many nodes a loop's state may be broadcast, which passes it through the driver each time.
+MOST_NODES_BROADCAST = 20_000
+
+
+def _joined_by_shuffle(df: DataFrame, nodes: int) -> DataFrame:
+    """Keep the joins of a large graph's state, and of what is aggregated from it, off the driver."""
+    return df.hint("merge") if nodes > MOST_NODES_BROADCAST else df
+
 
 def _loop_partitions(spark, edges: DataFrame) -> int:
     """Partitions for loop state and adjacency: by edge count, capped by the session."""
@@ -282,6 +290,8 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame,
              .select("ticker", F.col("ticker").alias("community"),
                      F.coalesce(F.col("k"), F.lit(0.0)).alias("k")))
     state = _cut(state, 0)
+    size = state.count()
+    state = _joined_by_shuffle(state, size)
     if m <= 0:
         return state.select("ticker", "community")
     quiet, last, found = 0, -1.0, state
@@ -299,16 +309,14 @@ def local_moving_communities(nodes: DataFrame, edges: DataFrame,
                 .groupBy("ticker")
                 .agg(F.min_by("c", F.struct(-F.col("gain"), F.col("c"))).alias("target"),
                      F.max("gain").alias("best")))
-        moves = (best.join(stay, "ticker", "left")
+        moves = (best.join(_joined_by_shuffle(stay, size), "ticker", "left")
                  .where((F.col("best") > F.coalesce(F.col("stay"), F.lit(0.0)) + 1e-12)
                         & (F.pmod(F.xxhash64(F.col("ticker"), F.lit(rnd)), F.lit(2)) == 0))
                  .select("ticker", "target"))
         new = (state.join(moves, "ticker", "left")
                .select("ticker", F.coalesce(F.col("target"), F.col("community")).alias("community"),
                        "k"))
-        new = _cut(new.join(state.select("ticker", F.col("community").alias("old")), "ticker"),
-                   rnd)
-        state = new.drop("old")
+        state = _joined_by_shuffle(_cut(new, rnd), size)
         score = modularity(state.select("ticker", F.col("community").alias("community_id")), edges).first()["modularity"]
         quiet = quiet + 1 if score - last < least_gain else 0
         if score > last:

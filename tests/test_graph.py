@@ -173,3 +173,14 @@ def test_community_exposure_of_a_known_portfolio(spark):
            for r in graph.community_exposure(held, groups).collect()}
     spread = 0.75 ** 2 + 0.25 ** 2
     assert got == {("AA", "BB"): (0, 2, 0.75, True, spread), ("CC",): (None, 1, 0.25, False, spread)}
+
+
+def test_a_large_graph_keeps_its_state_off_the_driver(spark, fixture_graph, monkeypatch):
+    nodes, edges = fixture_graph
+    small = sorted(graph.local_moving_communities(nodes, edges).collect())
+    monkeypatch.setattr(graph, "MOST_NODES_BROADCAST", 5)
+    large = graph.local_moving_communities(nodes, edges)
+    assert sorted(large.collect()) == small
+    ends = edges.select("ticker_a").join(large.withColumnRenamed("ticker", "ticker_a"), "ticker_a")
+    ends.collect()
+    assert "BroadcastHashJoin" not in ends._jdf.queryExecution().executedPlan().toString()
