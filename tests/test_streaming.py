@@ -163,6 +163,25 @@ def test_a_late_delivery_taken_in_twice_changes_nothing_more(spark):
         (r[0], r[1], r[5]) for r in _batch_answer(spark, first + late)[2])
 
 
+def test_only_ticks_with_several_deliveries_meet_by_id(spark, monkeypatch):
+    rows = _made_up_ticks(200, seed=7)
+    out, met = tempfile.mkdtemp(prefix="ticks-single-"), []
+    tables, known = ticks_stream.TickTables(out), _dim(spark).select("ticker")
+    resolve = track.resolve_ticks
+
+    def watched(ticks, dim):
+        met.append({r.tick_id for r in ticks.select("tick_id").collect()})
+        return resolve(ticks, dim)
+
+    monkeypatch.setattr(track, "resolve_ticks", watched)
+    for epoch, part in enumerate([rows[:150], rows[150:]]):
+        ticks_stream.process_batch(spark, spark.createDataFrame(part, SCHEMA), epoch, tables, known, None)
+    monkeypatch.undo()
+    ids = [r[0] for r in rows]
+    assert met[1] and met[1] <= {i for i in ids if ids.count(i) > 1}
+    assert _stream_answer(spark, out) == _batch_answer(spark, rows)
+
+
 def test_daily_bars_order_trades_by_time_then_id_without_a_sort(spark):
     noon = dt.datetime(2026, 6, 1, 12, tzinfo=UTC)
     # Invented trades: three at one instant.
