@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from alphaweave.llm import (classifier, language, maxscore, merkle, mixing, neardup, personal,
-                            queries, toxicity)
+from alphaweave.llm import (classifier, keysets, language, maxscore, merkle, mixing, neardup,
+                            personal, queries, toxicity, words)
 from alphaweave.llm.store import stored
 
 SYLLABLES = {"xa": ["lo", "mi", "rado", "tes", "una"], "yb": ["kra", "sch", "ung", "wek", "zor"]}
@@ -115,6 +115,42 @@ def test_signatures_estimate_probability_jaccard():
     assert (same[0] == same[1]).mean() > 0.99
 
 
+def test_registers_keep_the_least_of_repeated_arrivals():
+    rng = np.random.default_rng(5)
+    slot, value = rng.integers(0, 40, 2000), rng.integers(0, 1 << 60, 2000).astype(np.uint64)
+    found, wanted = (np.full(50, np.iinfo(np.uint64).max) for _ in range(2))
+    neardup._keep_least(found, slot, value)
+    np.minimum.at(wanted, slot, value)
+    assert (found == wanted).all()
+    one = neardup.prob_min_hash(np.array([7, 8, 9], np.uint32), np.ones(3, np.float32),
+                                np.array([1, 0, 2]), 8)
+    assert one[0].tolist() == [7] * 8 and one[1].tolist() == [0] * 8 and set(one[2]) <= {8, 9}
+
+
+@pytest.mark.parametrize("width", [1, 4, 5])
+def test_looked_up_rows_are_summed_by_text(monkeypatch, width):
+    monkeypatch.setattr(words, "_LOOKED_UP", 16)
+    rng = np.random.default_rng(width)
+    sizes = rng.integers(0, 30, 40) * rng.integers(0, 2, 40)
+    ends, weights = np.append(0, np.cumsum(sizes)), rng.random((100, width))
+    places = rng.integers(0, 100, ends[-1]).astype(np.int32)
+    found = words.looked_up(words.paired(weights), places, ends)[:, :width]
+    assert np.allclose(found, [weights[places[a:b]].sum(axis=0) for a, b in zip(ends, ends[1:])])
+    assert not words.looked_up(words.paired(weights), places[:0], np.zeros(4, np.int64)).any()
+
+
+def test_marking_rows_sends_no_text_to_python(spark, capsys):
+    rows = table(spark, [(i, f"text {i}") for i in range(300)]).withColumn("key", F.xxhash64("doc_id"))
+    keys = rows.where("doc_id % 10 = 0").select("key")
+    marked, name = keysets.marked(rows, "key", keys)
+    marked.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert marked.columns == [*rows.columns, name] and marked.count() == 300
+    hits = {r.doc_id for r in marked.where(name).collect()}
+    assert set(range(0, 300, 10)) <= hits and len(hits) < 40
+    assert marked.where(f"{name} is null").count() == 0
+
+
 def test_language_fuses_text_with_context(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, k), k, k, f"{k}.host.test", "host.test", "test")
