@@ -182,6 +182,33 @@ def test_only_ticks_with_several_deliveries_meet_by_id(spark, monkeypatch):
     assert _stream_answer(spark, out) == _batch_answer(spark, rows)
 
 
+def test_ticks_with_several_days_are_joined_from_a_table_of_their_own(spark, monkeypatch):
+    first, second = dt.datetime(2026, 6, 1, 15, tzinfo=UTC), dt.datetime(2026, 6, 2, 15, tzinfo=UTC)
+    later = second + dt.timedelta(days=1)
+    # Invented trades: 1 and 3 are repeated on their day, 2 and 4 are stated on both days.
+    batches = [
+        [(1, "AAA", first, 10.0, 5, "X", later), (1, "AAA", first, 11.0, 5, "X", second),
+         (2, "BBB", first, 20.0, 5, "X", later), (2, "BBB", second, 21.0, 5, "X", second)],
+        [(3, "AAA", second, 12.0, 5, "X", later), (3, "AAA", second, None, 5, "X", second),
+         (4, "AAA", second, 13.0, 5, "X", later)],
+        [(4, "AAA", first, 14.0, 5, "X", second)],
+    ]
+    out, found = tempfile.mkdtemp(prefix="ticks-spread-"), []
+
+    def watched(table, label):
+        kept = stored(table, label)
+        if label == "spread":
+            found.append({r.tick_id for r in kept.collect()})
+        return kept
+
+    monkeypatch.setattr(ticks_stream, "stored", watched)
+    for epoch, rows in enumerate(batches):
+        ticks_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMA), epoch,
+                                   ticks_stream.TickTables(out), _dim(spark), None)
+        assert _stream_answer(spark, out) == _batch_answer(spark, sum(batches[:epoch + 1], []))
+    assert found == [{2}, set(), {4}]
+
+
 def test_daily_bars_order_trades_by_time_then_id_without_a_sort(spark):
     noon = dt.datetime(2026, 6, 1, 12, tzinfo=UTC)
     # Invented trades: three at one instant.
