@@ -209,6 +209,25 @@ def test_ticks_with_several_days_are_joined_from_a_table_of_their_own(spark, mon
     assert found == [{2}, set(), {4}]
 
 
+def test_a_batch_is_read_once_and_trades_without_a_time_belong_to_no_day(spark):
+    rows = _made_up_ticks(60, seed=9)
+    # Invented trade without a time.
+    untimed = (1000, "AAA", None, 10.0, 5, "X", rows[0][6])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    out = tempfile.mkdtemp(prefix="ticks-once-")
+    for epoch, part in enumerate([[untimed], [*rows, untimed]]):
+        batch = spark.createDataFrame(part, SCHEMA).mapInPandas(counted, SCHEMA)
+        ticks_stream.process_batch(spark, batch, epoch, ticks_stream.TickTables(out), _dim(spark), None)
+    assert read.value == len(rows) + 2
+    assert _stream_answer(spark, out) == _batch_answer(spark, rows)
+
+
 def test_daily_bars_order_trades_by_time_then_id_without_a_sort(spark):
     noon = dt.datetime(2026, 6, 1, 12, tzinfo=UTC)
     # Invented trades: three at one instant.
