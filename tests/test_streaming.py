@@ -228,6 +228,25 @@ def test_a_batch_is_read_once_and_trades_without_a_time_belong_to_no_day(spark):
     assert _stream_answer(spark, out) == _batch_answer(spark, rows)
 
 
+def test_only_invalid_and_repeated_ticks_are_kept_between_the_writes(spark, monkeypatch):
+    rows = _made_up_ticks(200, seed=13)
+    ids = [r[0] for r in rows]
+    invalid = {r[0] for r in rows if r[1] not in ("AAA", "BBB", "CCC") or not r[3] or r[3] <= 0}
+    kept, persist = [], type(spark.range(1)).persist
+
+    def watched(table, *level):
+        kept.append({r.tick_id for r in table.select("tick_id").collect()})
+        return persist(table, *level)
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", watched)
+    out = tempfile.mkdtemp(prefix="ticks-kept-")
+    ticks_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMA), 0, ticks_stream.TickTables(out),
+                               _dim(spark), None)
+    monkeypatch.undo()
+    assert kept and set().union(*kept) <= invalid | {i for i in ids if ids.count(i) > 1}
+    assert _stream_answer(spark, out) == _batch_answer(spark, rows)
+
+
 def test_daily_bars_order_trades_by_time_then_id_without_a_sort(spark):
     noon = dt.datetime(2026, 6, 1, 12, tzinfo=UTC)
     # Invented trades: three at one instant.
